@@ -53,3 +53,6 @@ HOURS_PER_DAY = 24
 
 # Posts written more than this many days before their load count as late.
 LATE_POST_DAYS = 14
+
+# Load time stamped on rows loaded by the standalone jobs; later than every stored load.
+DEFAULT_LOAD_TIME = "2024-01-01 00:00:00"
