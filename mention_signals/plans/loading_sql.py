@@ -41,9 +41,10 @@ SELECT coalesce(id, '') AS post_id,
        coalesce({_number('num_comments')}, 0) AS num_comments,
        {_epoch('created_utc')} AS created_utc,
        to_json(list_sort(list_distinct(
-           regexp_extract_all(coalesce(title, ''), '\\$([A-Z]{{1,5}})', 1)))) AS tickers_mentioned,
+           regexp_extract_all(coalesce(title, ''), '\\$([A-Z]{{1,5}})', 1))))::VARCHAR
+           AS tickers_mentioned,
        to_json({{'id': coalesce(id, ''), 'title': coalesce(title, ''),
-                 'score': coalesce(score, ''), 'link': coalesce(full_link, '')}}) AS raw_json,
+                 'score': coalesce(score, ''), 'link': coalesce(full_link, '')}})::VARCHAR AS raw_json,
        TIMESTAMPTZ '{DEFAULT_LOAD_TIME}+00' AS ingested_at
 FROM post_dump
 """
