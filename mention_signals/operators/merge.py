@@ -82,3 +82,44 @@ def refresh_lag_mart(previous_lag: DataFrame, staged_before: DataFrame, new_rows
     return kept.select(*signals.LAG_ANALYSIS_COLUMNS).unionByName(
         recomputed.select(*signals.LAG_ANALYSIS_COLUMNS)
     )
+
+
+def reconcile_export(dump: DataFrame, staged: DataFrame) -> DataFrame:
+    """Classify each export id as new, same or changed against the staged posts.
+
+    'same' needs one export row with exactly the staged title and the staged score
+    equal to its converted score; score_delta uses the largest converted score.
+    """
+    from mention_signals.functions import number_text_to_long
+
+    rows = dump.filter(F.col("id").isNotNull() & (F.col("id") != "")).select(
+        F.col("id").alias("post_id"),
+        F.col("title").alias("export_title"),
+        number_text_to_long(F.col("score")).alias("export_score"),
+    )
+    current = staged.select(
+        "post_id", F.col("title").alias("staged_title"), F.col("score").alias("staged_score"),
+        F.lit(True).alias("_staged"),
+    )
+    joined = rows.join(current, "post_id", "left")
+    same_row = F.coalesce(
+        (F.col("export_title") == F.col("staged_title"))
+        & (F.col("export_score") == F.col("staged_score")),
+        F.lit(False),
+    )
+    per_id = joined.groupBy("post_id").agg(
+        F.max(F.coalesce(F.col("_staged"), F.lit(False))).alias("_known"),
+        F.max(same_row).alias("_same"),
+        F.max("export_score").alias("_export_score"),
+        F.first("staged_score", ignorenulls=True).alias("_staged_score"),
+    )
+    return per_id.select(
+        "post_id",
+        F.when(~F.col("_known"), F.lit("new"))
+        .when(F.col("_same"), F.lit("same"))
+        .otherwise(F.lit("changed"))
+        .alias("status"),
+        F.when(F.col("_known"), F.col("_export_score") - F.col("_staged_score")).alias(
+            "score_delta"
+        ),
+    )

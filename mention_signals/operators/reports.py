@@ -100,10 +100,10 @@ def anomaly_level_breakdown(anomalies: DataFrame) -> DataFrame:
 def divergence_rate(lag: DataFrame) -> DataFrame:
     """Ticker-days per divergence signal and each signal's share of all mention days.
 
-    The total comes from a window over the (at most three) grouped rows.
+    The total is a scalar subquery over the grouped rows.
     """
     per_signal = lag.groupBy("divergence_signal").agg(F.count(F.lit(1)).alias("days"))
-    total = F.sum("days").over(Window.partitionBy(F.lit(1)))
+    total = per_signal.select(F.sum("days")).scalar()
     return per_signal.select(
         "divergence_signal",
         "days",
