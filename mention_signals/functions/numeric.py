@@ -39,3 +39,30 @@ def is_finite(x: Column) -> Column:
         & (x != F.lit(float("inf")))
         & (x != F.lit(float("-inf")))
     )
+
+
+def _paired(x: Column, y: Column) -> tuple[Column, Column]:
+    both = x.isNotNull() & y.isNotNull()
+    return F.when(both, x.cast("double")), F.when(both, y.cast("double"))
+
+
+def pearson(x: Column, y: Column) -> Column:
+    """Pearson correlation over rows where both sides are present (an aggregate).
+
+    NULL when either side has zero variance or no pair exists; never raises, also
+    under ANSI arithmetic.
+    """
+    px, py = _paired(x, y)
+    return F.try_divide(F.covar_pop(px, py), F.stddev_pop(px) * F.stddev_pop(py))
+
+
+def ols_slope(y: Column, x: Column) -> Column:
+    """Least-squares slope of y on x over rows where both are present (an aggregate)."""
+    px, py = _paired(x, y)
+    return F.try_divide(F.covar_pop(px, py), F.var_pop(px))
+
+
+def ols_intercept(y: Column, x: Column) -> Column:
+    """Least-squares intercept of y on x over rows where both are present (an aggregate)."""
+    px, py = _paired(x, y)
+    return F.avg(py) - ols_slope(y, x) * F.avg(px)

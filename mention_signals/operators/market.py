@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mention_signals.config import HORIZONS, SPIKE_MENTIONS
+from mention_signals.functions.numeric import pearson
 from mention_signals.operators.prices import latest_bar_per_day
 
 LEAD_LAG_RANGE = 5
@@ -164,12 +165,6 @@ def weekend_mentions_next_session(daily: DataFrame, staged_prices: DataFrame) ->
     )
 
 
-def _corr_or_null(x, y, n) -> F.Column:
-    """Pearson correlation, NULL with fewer than three pairs or a constant side."""
-    c = F.corr(x, y)
-    return F.when((n >= 3) & ~F.isnan(c), c)
-
-
 def mention_return_correlation(lag: DataFrame) -> DataFrame:
     """Per ticker, correlation of daily mentions with next-day and |3-day| returns."""
     rows = lag.filter(F.col("ticker").isNotNull())
@@ -180,9 +175,9 @@ def mention_return_correlation(lag: DataFrame) -> DataFrame:
     n3 = F.count_if(r3.isNotNull())
     agg = rows.groupBy("ticker").agg(
         n1.alias("n_1d"),
-        F.corr(m, r1).alias("_c1"),
+        pearson(m, r1).alias("_c1"),
         n3.alias("n_3d"),
-        F.corr(m, r3).alias("_c3"),
+        pearson(m, r3).alias("_c3"),
     )
     return agg.select(
         "ticker",
@@ -221,7 +216,7 @@ def mention_return_lead_lag(returns: DataFrame, daily: DataFrame,
         "ticker", "m", F.col("s.k").alias("k"), F.col("s.r").alias("r")
     )
     agg = stacked.groupBy("ticker", "k").agg(
-        F.count("r").alias("pairs"), F.corr("m", "r").alias("_c")
+        F.count("r").alias("pairs"), pearson(F.col("m"), F.col("r")).alias("_c")
     )
     return agg.select(
         "ticker",
@@ -248,7 +243,7 @@ def return_correlation_matrix(returns: DataFrame, watchlist: DataFrame) -> DataF
     )
     pairs = a.join(b, "price_date").filter(F.col("ticker_a") < F.col("ticker_b"))
     agg = pairs.groupBy("ticker_a", "ticker_b").agg(
-        F.count(F.lit(1)).alias("days"), F.corr("ra", "rb").alias("_c")
+        F.count(F.lit(1)).alias("days"), pearson(F.col("ra"), F.col("rb")).alias("_c")
     )
     return agg.select(
         "ticker_a",

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mention_signals.config import PREDICTIVE_MOVE_PCT, SPIKE_MENTIONS
 from mention_signals.functions import ratio_round_half_up
+from mention_signals.functions.numeric import ols_intercept, ols_slope, pearson
 from mention_signals.operators.posts import mention_events
 
 
@@ -136,11 +138,11 @@ def mention_ar1_fit(daily: DataFrame) -> DataFrame:
     x = F.when(pair, F.col("x"))
     agg = paired.groupBy("ticker").agg(
         F.count_if(pair).alias("pairs"),
-        F.regr_slope("y", x).alias("_slope"),
-        F.regr_intercept("y", x).alias("_intercept"),
+        ols_slope(F.col("y"), x).alias("_slope"),
+        ols_intercept(F.col("y"), x).alias("_intercept"),
         F.var_pop(x).alias("_vx"),
         F.var_pop(F.col("y")).alias("_vy"),
-        F.regr_r2("y", x).alias("_r2"),
+        F.pow(pearson(x, F.col("y")), 2).alias("_r2"),
         F.max_by("x", "post_date").alias("_last_x"),
         F.max("post_date").alias("last_date"),
     )
@@ -194,16 +196,24 @@ def fit_move_model(spark: SparkSession, features: DataFrame, reg: float = 0.01)
     train = features.filter(F.col("outcome").isNotNull()).select(
         *MODEL_TERMS[1:], F.col("outcome").cast("double").alias("label")
     )
-    assembled = VectorAssembler(inputCols=list(MODEL_TERMS[1:]), outputCol="features").transform(
-        train
-    )
-    model = LogisticRegression(
-        regParam=reg, elasticNetParam=0.0, standardization=False, fitIntercept=True,
-        maxIter=500, tol=1e-12, family="binomial",
-    ).fit(assembled)
-    summary = train.agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1.0).alias("positives")
-    ).first()
+    # The optimiser passes over the training rows many times: materialise them once
+    # (one row per eligible ticker-day) instead of rerunning the mention pipeline.
+    assembled = (
+        VectorAssembler(inputCols=list(MODEL_TERMS[1:]), outputCol="features")
+        .transform(train)
+        .select("features", "label")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        model = LogisticRegression(
+            regParam=reg, elasticNetParam=0.0, standardization=False, fitIntercept=True,
+            maxIter=500, tol=1e-12, family="binomial",
+        ).fit(assembled)
+        summary = assembled.agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1.0).alias("positives")
+        ).first()
+    finally:
+        assembled.unpersist()
     weights = [float(model.intercept)] + [float(w) for w in model.coefficients]
     schema = T.StructType(
         [
