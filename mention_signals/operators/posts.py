@@ -36,36 +36,52 @@ STAGED_POST_COLUMNS = RAW_POST_COLUMNS + (
 )
 
 
-def latest_version_order() -> list[Column]:
+# Columns the mention counts depend on. Two versions of a post that agree on these
+# give the same mentions, whatever their title or author.
+MENTION_SOURCE_COLUMNS = (
+    "post_id",
+    "score",
+    "num_comments",
+    "created_utc",
+    "tickers_mentioned",
+    "ingested_at",
+)
+
+
+def latest_version_order(columns: tuple[str, ...] = RAW_POST_COLUMNS) -> list[Column]:
     """Order that puts the version of a post to keep first.
 
     The latest load wins (a NULL load time counts as latest), then the higher
-    score (NULL lowest); the remaining columns only make the choice repeatable.
+    score (NULL lowest). Remaining ties are broken by the other columns, those the
+    mention counts depend on first, so a choice made on `MENTION_SOURCE_COLUMNS`
+    alone always yields the same mentions as the full order.
     """
-    return [
-        F.col("ingested_at").desc_nulls_first(),
-        F.col("score").desc_nulls_last(),
-        F.col("num_comments").desc_nulls_last(),
-        F.col("title").asc_nulls_last(),
-        F.col("author").asc_nulls_last(),
-        F.col("tickers_mentioned").asc_nulls_last(),
-        F.col("created_utc").asc_nulls_last(),
-        F.col("community").asc_nulls_last(),
-        F.col("body").asc_nulls_last(),
+    order = [
+        ("ingested_at", F.col("ingested_at").desc_nulls_first()),
+        ("score", F.col("score").desc_nulls_last()),
+        ("num_comments", F.col("num_comments").desc_nulls_last()),
+        ("tickers_mentioned", F.col("tickers_mentioned").asc_nulls_last()),
+        ("created_utc", F.col("created_utc").asc_nulls_last()),
+        ("title", F.col("title").asc_nulls_last()),
+        ("author", F.col("author").asc_nulls_last()),
+        ("community", F.col("community").asc_nulls_last()),
+        ("body", F.col("body").asc_nulls_last()),
     ]
+    return [expr for name, expr in order if name in columns]
 
 
-def latest_per_post(raw: DataFrame) -> DataFrame:
-    """One row per post_id: its latest valid load.
+def latest_per_post(raw: DataFrame, columns: tuple[str, ...] = RAW_POST_COLUMNS) -> DataFrame:
+    """One row per post_id: its latest valid load, keeping `columns`.
 
     Rows without post_id or title are dropped before choosing, so a later load
     with a NULL title leaves the earlier one in place. The shuffle is on post_id,
-    which is spread evenly; Spark applies the top-1 limit on both sides of it.
+    which is spread evenly; Spark keeps only the top row per post on both sides of
+    it, and only `columns` cross it.
     """
     valid = raw.filter(F.col("post_id").isNotNull() & F.col("title").isNotNull())
-    w = Window.partitionBy("post_id").orderBy(*latest_version_order())
+    w = Window.partitionBy("post_id").orderBy(*latest_version_order(columns))
     return (
-        valid.select(*RAW_POST_COLUMNS)
+        valid.select(*columns)
         .withColumn("_version", F.row_number().over(w))
         .filter(F.col("_version") == 1)
         .drop("_version")
@@ -94,15 +110,35 @@ def stage_posts(raw: DataFrame) -> DataFrame:
     return add_post_fields(latest_per_post(raw))
 
 
+def stage_posts_for_mentions(raw: DataFrame) -> DataFrame:
+    """The staged fields mention counting needs, deduplicated on narrow columns only.
+
+    Gives exactly the mentions of `stage_posts`, while titles, authors and bodies
+    never cross the post_id shuffle.
+    """
+    latest = latest_per_post(raw, MENTION_SOURCE_COLUMNS)
+    post_date = utc_date(F.col("created_utc"))
+    return latest.select(
+        *MENTION_SOURCE_COLUMNS,
+        post_date.alias("post_date"),
+        F.trunc(post_date, "month").alias("post_month"),
+        F.year(post_date).cast("long").alias("post_year"),
+        (~F.col("tickers_mentioned").eqNullSafe(F.lit("[]"))).alias("has_ticker"),
+        F.coalesce(F.col("score") >= HIGH_ENGAGEMENT_SCORE, F.lit(False)).alias(
+            "is_high_engagement"
+        ),
+    )
+
+
 def mention_events(staged: DataFrame) -> DataFrame:
     """One row per element of each post's stored ticker array.
 
     Only posts flagged has_ticker take part. Malformed text, objects and empty
     arrays give no rows; a JSON null element gives a NULL ticker; repeats stay.
     """
-    return (
-        staged.filter(F.col("has_ticker"))
-        .select(
+    carried = [
+        c
+        for c in (
             "post_id",
             "post_date",
             "post_month",
@@ -112,8 +148,11 @@ def mention_events(staged: DataFrame) -> DataFrame:
             "num_comments",
             "is_high_engagement",
             "clean_author",
-            F.explode(parse_ticker_array(F.col("tickers_mentioned"))).alias("ticker"),
         )
+        if c in staged.columns
+    ]
+    return staged.filter(F.col("has_ticker")).select(
+        *carried, F.explode(parse_ticker_array(F.col("tickers_mentioned"))).alias("ticker")
     )
 
 

@@ -14,7 +14,7 @@ from mention_signals.operators import (
     stats,
     text_signals,
 )
-from mention_signals.operators.posts import daily_ticker_mentions
+from mention_signals.operators.posts import daily_ticker_mentions, stage_posts_for_mentions
 from mention_signals.operators.prices import close_to_close_returns as c2c
 from mention_signals.plans.core import (
     anomaly_days,
@@ -27,6 +27,11 @@ from mention_signals.plans.core import (
 from mention_signals.sources import read_table
 
 
+def _mention_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged posts narrowed to what mention counting needs (no titles or authors)."""
+    return stage_posts_for_mentions(read_table(spark, base_dir, "raw_posts"))
+
+
 def ticker_extraction_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staged posts whose stored tickers disagree with their title's cashtags."""
     return activity.ticker_extraction_mismatch(staged_posts(spark, base_dir))
@@ -55,7 +60,7 @@ def missing_trading_days(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_arriving_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Late posts per weekly load."""
-    return activity.late_arriving_posts(staged_posts(spark, base_dir))
+    return activity.late_arriving_posts(_mention_posts(spark, base_dir))
 
 
 def post_dump_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,13 +77,13 @@ def monthly_ticker_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_market_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forum-wide activity per UTC day."""
-    staged = staged_posts(spark, base_dir)
+    staged = _mention_posts(spark, base_dir)
     return activity.daily_market_activity(staged, daily_ticker_mentions(staged))
 
 
 def ticker_comentions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ticker pairs named in the same posts."""
-    staged = staged_posts(spark, base_dir)
+    staged = _mention_posts(spark, base_dir)
     return activity.ticker_comentions(staged, daily_ticker_mentions(staged))
 
 
@@ -119,7 +124,7 @@ def author_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hourly_mention_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mentions per ticker-hour with trailing six-hour totals."""
-    return activity.hourly_mention_velocity(staged_posts(spark, base_dir))
+    return activity.hourly_mention_velocity(_mention_posts(spark, base_dir))
 
 
 def weekend_mentions_next_session(spark: SparkSession, base_dir: str) -> DataFrame:

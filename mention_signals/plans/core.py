@@ -24,8 +24,9 @@ def staged_prices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mentions per ticker and UTC day."""
-    return posts.daily_ticker_mentions(staged_posts(spark, base_dir))
+    """Mentions per ticker and UTC day (deduplicated on the columns mentions need)."""
+    raw = read_table(spark, base_dir, "raw_posts")
+    return posts.daily_ticker_mentions(posts.stage_posts_for_mentions(raw))
 
 
 def price_moves(spark: SparkSession, base_dir: str) -> DataFrame:

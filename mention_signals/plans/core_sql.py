@@ -14,9 +14,9 @@ ranked_posts AS (
            row_number() OVER (
                PARTITION BY post_id
                ORDER BY ingested_at DESC NULLS FIRST, score DESC NULLS LAST,
-                        num_comments DESC NULLS LAST, title ASC NULLS LAST,
-                        author ASC NULLS LAST, tickers_mentioned ASC NULLS LAST,
-                        created_utc ASC NULLS LAST, community ASC NULLS LAST,
+                        num_comments DESC NULLS LAST, tickers_mentioned ASC NULLS LAST,
+                        created_utc ASC NULLS LAST, title ASC NULLS LAST,
+                        author ASC NULLS LAST, community ASC NULLS LAST,
                         body ASC NULLS LAST) AS version_rank
     FROM raw_posts
     WHERE post_id IS NOT NULL AND title IS NOT NULL

@@ -31,15 +31,21 @@ def publish_views(models: dict[str, DataFrame]) -> None:
 
 
 def build_marts(spark: SparkSession, raw_posts: DataFrame, raw_prices: DataFrame,
-                mart_dir: str) -> DataFrame:
+                mart_dir: str, staging_dir: str | None = None) -> DataFrame:
     """Run the eight staging tests, then write the marts under `mart_dir` if all pass.
 
-    Returns one row per test. The lag mart is written first; the scorecard and the
-    anomaly mart read it back, so the mention/price join runs once and its lineage
-    is cut at a stored table. A rerun overwrites each mart in full.
+    The staged tables are written once (under `staging_dir`, by default a new folder
+    in the session's checkpoint folder) and read back, so the tests and the marts
+    share one deduplication shuffle and a lost executor never recomputes it. The lag
+    mart is written next; the scorecard and the anomaly mart read it back, so the
+    mention/price join runs once. Returns one row per test. A rerun overwrites each
+    mart in full.
     """
-    staged_p = posts.stage_posts(raw_posts)
-    staged_b = prices.stage_prices(raw_prices)
+    staging = staging_dir or new_run_dir(spark, "staging")
+    replace_table(posts.stage_posts(raw_posts), os.path.join(staging, "stage_posts"))
+    replace_table(prices.stage_prices(raw_prices), os.path.join(staging, "stage_prices"))
+    staged_p = spark.read.parquet(os.path.join(staging, "stage_posts"))
+    staged_b = spark.read.parquet(os.path.join(staging, "stage_prices"))
     mentions = posts.daily_ticker_mentions(staged_p)
     movements = prices.price_movements(staged_b)
     days = signals.mention_price_days(mentions, movements)
