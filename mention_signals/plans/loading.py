@@ -21,17 +21,12 @@ def load_post_export(export: DataFrame, raw_posts_path: str, load_time: str,
     """Append an export to the raw post table and report rows read, loaded and failed.
 
     Never overwrites: a rerun appends the rows again and staging removes the repeats.
-    No row is refused, so rows_failed counts rows that needed coercion.
+    No row is refused (unusable fields are coerced), so rows_failed is 0; the audit's
+    coercion counts come with the report.
     """
     audit = ingest.post_export_audit(export).first().asDict()
     append_table(ingest.conform_post_export(export, load_time, community), raw_posts_path)
-    coerced = max(audit["missing_id"], audit["missing_title"], audit["bad_created_utc"])
-    return {
-        "rows_read": audit["rows_read"],
-        "rows_loaded": audit["rows_loaded"],
-        "rows_failed": audit["rows_read"] - audit["rows_loaded"],
-        "rows_coerced_at_least": coerced,
-    }
+    return {**audit, "rows_failed": audit["rows_read"] - audit["rows_loaded"]}
 
 
 def price_feed_rows(spark: SparkSession, base_dir: str,
