@@ -92,10 +92,16 @@ def reconcile_export(dump: DataFrame, staged: DataFrame) -> DataFrame:
     """
     from mention_signals.functions import number_text_to_long
 
-    rows = dump.filter(F.col("id").isNotNull() & (F.col("id") != "")).select(
-        F.col("id").alias("post_id"),
-        F.col("title").alias("export_title"),
-        number_text_to_long(F.col("score")).alias("export_score"),
+    # Distinct (id, title, score) first: repeated export rows collapse map-side
+    # before the join, so a heavily repeated id cannot skew it.
+    rows = (
+        dump.filter(F.col("id").isNotNull() & (F.col("id") != ""))
+        .select(
+            F.col("id").alias("post_id"),
+            F.col("title").alias("export_title"),
+            number_text_to_long(F.col("score")).alias("export_score"),
+        )
+        .distinct()
     )
     current = staged.select(
         "post_id", F.col("title").alias("staged_title"), F.col("score").alias("staged_score"),

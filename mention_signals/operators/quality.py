@@ -56,14 +56,14 @@ def null_rows(staged_posts: DataFrame, staged_prices: DataFrame) -> DataFrame:
 def repeated_post_ids(raw: DataFrame) -> DataFrame:
     """Post ids with more than one raw row: rows, distinct load times, exact repeats.
 
-    A single shuffle by post_id serves both the distinct-row count and the per-id
-    count: grouping by all columns is already clustered by post_id.
+    Rows are first counted per distinct row (a map-side combined aggregate, so many
+    exact copies of one post collapse before any shuffle), then per post_id, again
+    with partial aggregation; a post loaded a huge number of times never lands in a
+    single task as raw rows.
     """
     cols = list(RAW_POST_COLUMNS) + ["raw_json"]
     rows = (
         raw.filter(F.col("post_id").isNotNull())
-        .select(*cols)
-        .repartition("post_id")
         .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
