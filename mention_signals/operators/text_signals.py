@@ -60,3 +60,50 @@ def title_sentiment(staged: DataFrame) -> DataFrame:
             F.lit("neutral")
         ).alias("sentiment"),
     )
+
+
+def sentiment_divergence_agreement(staged: DataFrame, lag: DataFrame) -> DataFrame:
+    """Does the text agree with the divergence signal? One row per divergence signal.
+
+    Each ticker-day gets the mean title sentiment of the posts naming that ticker
+    (each post once per ticker). Per signal: mention days, days with scored text,
+    mean text sentiment, days whose text leans bullish and bearish, and the share of
+    days whose text agrees with the signal (bullish text on a bullish divergence,
+    bearish text on a bearish one; NULL for NORMAL days).
+    """
+    scored = title_sentiment(staged).select("post_id", "sentiment_score")
+    parsed = F.from_json(F.col("tickers_mentioned"), "array<string>")
+    pairs = staged.filter(F.col("has_ticker")).select(
+        "post_id",
+        "post_date",
+        F.explode(F.array_distinct(F.filter(parsed, lambda x: x.isNotNull()))).alias("ticker"),
+    )
+    text_days = (
+        pairs.join(scored, "post_id")
+        .groupBy("ticker", "post_date")
+        .agg(F.avg("sentiment_score").alias("text_sentiment"))
+    )
+    l = lag.select("ticker", "post_date", "divergence_signal").alias("l")
+    t = text_days.alias("t")
+    # Null-safe on the date: posts without a time form their own mention group.
+    days = l.join(
+        t,
+        (F.col("l.ticker") == F.col("t.ticker"))
+        & F.col("l.post_date").eqNullSafe(F.col("t.post_date")),
+        "left",
+    ).select("l.divergence_signal", "t.text_sentiment")
+    text = F.col("text_sentiment")
+    signal = F.col("divergence_signal")
+    agrees = (
+        F.when(signal == "BULLISH_DIVERGENCE", text > 0)
+        .when(signal == "BEARISH_DIVERGENCE", text < 0)
+    )
+    return days.groupBy("divergence_signal").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count(text).alias("days_with_text"),
+        F.avg(text).alias("mean_text_sentiment"),
+        F.count_if(text > 0).alias("bullish_text_days"),
+        F.count_if(text < 0).alias("bearish_text_days"),
+        (F.avg(F.when(text.isNotNull() & agrees.isNotNull(), agrees.cast("double")))
+         * F.lit(100.0)).alias("agreement_pct"),
+    )

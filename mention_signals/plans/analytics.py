@@ -236,3 +236,10 @@ def title_sentiment_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def ticker_profile_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tickers grouped by scorecard profile."""
     return profiles.ticker_profile_clusters(scorecard_by_ticker(spark, base_dir))
+
+
+def sentiment_divergence_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often divergence days carry title sentiment pointing the same way."""
+    return text_signals.sentiment_divergence_agreement(
+        staged_posts(spark, base_dir), lag_days(spark, base_dir)
+    )

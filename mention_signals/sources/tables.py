@@ -20,3 +20,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     Filters and column selections applied later are pushed into the Parquet scan.
     """
     return spark.read.schema(TABLES[name]).parquet(table_path(base_dir, name))
+
+
+def read_landed_bars(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Daily bars landed by the market-data feed, read with the feed's schema.
+
+    `path` may hold one folder per ticker; all folders are read in one parallel scan
+    (`recursiveFileLookup`), and the ticker comes from the rows themselves. CSV files
+    need a header naming the schema's columns.
+    """
+    reader = spark.read.schema(TABLES["price_feed"]).option("recursiveFileLookup", True)
+    if fmt == "csv":
+        reader = reader.option("header", True)
+    return reader.format(fmt).load(path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 import pytest
 
 from mention_signals.plans import analytics, analytics_sql, core_sql
@@ -178,3 +179,60 @@ def test_profile_clusters_cover_every_ticker(spark, sf_mid):
         hype.setdefault(r.profile, []).append(r.log_mentions)
     if "high_hype" in hype and "low_hype" in hype:
         assert np.mean(hype["high_hype"]) > np.mean(hype["low_hype"])
+
+
+def test_sentiment_agreement_matches_brute_force(spark, sf_mid):
+    import json
+
+    from mention_signals.operators.text_signals import title_sentiment
+    from mention_signals.plans.core import lag_days, staged_posts
+
+    staged = staged_posts(spark, sf_mid)
+    score = {r.post_id: r.sentiment_score for r in title_sentiment(staged).collect()}
+    per_day: dict = {}
+    for r in staged.select("post_id", "post_date", "has_ticker", "tickers_mentioned").collect():
+        if not r.has_ticker or r.tickers_mentioned is None:
+            continue
+        try:
+            tickers = json.loads(r.tickers_mentioned)
+        except ValueError:
+            continue
+        if not isinstance(tickers, list):
+            continue
+        for t in {x for x in tickers if x is not None}:
+            per_day.setdefault((str(t), r.post_date), []).append(score[r.post_id])
+    stats: dict = {}
+    for r in lag_days(spark, sf_mid).select("ticker", "post_date", "divergence_signal").collect():
+        vals = per_day.get((r.ticker, r.post_date))
+        text = sum(vals) / len(vals) if vals else None
+        stats.setdefault(r.divergence_signal, []).append(text)
+    expected = []
+    for signal, texts in stats.items():
+        have = [t for t in texts if t is not None]
+        if signal == "BULLISH_DIVERGENCE":
+            agree = [1.0 if t > 0 else 0.0 for t in have]
+        elif signal == "BEARISH_DIVERGENCE":
+            agree = [1.0 if t < 0 else 0.0 for t in have]
+        else:
+            agree = []
+        expected.append((
+            signal, len(texts), len(have), sum(have) / len(have) if have else None,
+            sum(t > 0 for t in have), sum(t < 0 for t in have),
+            100.0 * sum(agree) / len(agree) if agree else None,
+        ))
+    got = spark_rows(analytics.sentiment_divergence_agreement(spark, sf_mid))
+    assert_same_rows(got, expected)
+
+
+def test_title_sentiment_on_made_up_titles(spark):
+    from mention_signals.operators.text_signals import title_sentiment
+
+    # made-up titles for the test
+    rows = [("a", "Buy calls, $AAA to the moon 🚀🚀"), ("b", "Sell everything, crash incoming 📉"),
+            ("c", "Weekly discussion thread"), ("d", None), ("e", "MOON moon puts")]
+    df = spark.createDataFrame(rows, "post_id string, title string").withColumn(
+        "post_date", F.lit(None).cast("date"))
+    got = {r.post_id: (r.bullish_terms, r.bearish_terms, r.sentiment)
+           for r in title_sentiment(df).collect()}
+    assert got == {"a": (5, 0, "bullish"), "b": (0, 3, "bearish"), "c": (0, 0, "neutral"),
+                   "d": (0, 0, "neutral"), "e": (2, 1, "bullish")}

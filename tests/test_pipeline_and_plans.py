@@ -94,3 +94,15 @@ def test_windows_are_partitioned(spark, sf_mid):
     for job in (core.staged_posts, core.price_moves, core.anomaly_days):
         plan = _plan(job(spark, sf_mid))
         assert "SinglePartition" not in plan
+
+
+def test_landed_bars_read_from_ticker_folders(spark, sf_small):
+    from mention_signals.sources import read_landed_bars
+
+    feed = read_table(spark, sf_small, "price_feed")
+    root = tempfile.mkdtemp(prefix="landed-")
+    for ticker in [r.ticker for r in feed.select("ticker").distinct().limit(3).collect()]:
+        feed.filter(F.col("ticker") == ticker).write.parquet(os.path.join(root, ticker))
+    back = read_landed_bars(spark, root)
+    assert back.columns == feed.columns
+    assert back.select("ticker").distinct().count() == 3
