@@ -19,6 +19,35 @@ def _ranked_top(df: DataFrame, order: list, k: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
+def numbered_in_order(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
+    """Number all rows 1, 2, 3, ... in `order` without moving them to one task.
+
+    A range-partitioned sort spreads the rows; each row's id carries its partition
+    index and its position inside the partition; per-partition row counts (one row
+    per partition) give each partition's starting offset. The sorted rows are
+    checkpointed so both passes see the same partitioning.
+    """
+    sorted_rows = (
+        df.orderBy(*order)
+        .withColumn("_id", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+    part = F.shiftright(F.col("_id"), 33)
+    counts = sorted_rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_part",
+        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
+        .alias("_offset"),
+    )
+    position = F.col("_id") - F.shiftleft(F.col("_part"), 33)
+    return (
+        sorted_rows.withColumn("_part", part)
+        .join(F.broadcast(offsets), "_part")
+        .withColumn(name, (F.coalesce("_offset", F.lit(0)) + position + 1).cast("long"))
+        .drop("_id", "_part", "_offset")
+    )
+
+
 def top_mentioned(scorecard: DataFrame, k: int = 10) -> DataFrame:
     """The k tickers with the most mentions (ties by ticker)."""
     known = scorecard.filter(F.col("ticker").isNotNull())
@@ -31,8 +60,7 @@ def top_mentioned(scorecard: DataFrame, k: int = 10) -> DataFrame:
 def post_spike_returns(lag: DataFrame) -> DataFrame:
     """Per ticker, mean forward returns over spike days only, ranked by the 3-day mean.
 
-    The ranking is over one row per ticker with a spike, a set that grows with the
-    number of symbols, not with posts.
+    The ranking is numbered in a distributed sort, so no task holds all tickers.
     """
     per_ticker = (
         lag.filter(F.col("is_mention_spike") & F.col("ticker").isNotNull())
@@ -42,9 +70,9 @@ def post_spike_returns(lag: DataFrame) -> DataFrame:
             *[F.avg(f"return_{n}d_pct").alias(f"avg_return_{n}d") for n in HORIZONS],
         )
     )
-    w = Window.orderBy(F.col("avg_return_3d").desc_nulls_last(), F.col("ticker").asc())
-    return per_ticker.select(
-        F.row_number().over(w).cast("long").alias("rank"),
+    order = [F.col("avg_return_3d").desc_nulls_last(), F.col("ticker").asc()]
+    return numbered_in_order(per_ticker, order).select(
+        "rank",
         "ticker",
         "spike_days",
         *[f"avg_return_{n}d" for n in HORIZONS],
