@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mention_signals.operators import posts, prices, signals
@@ -129,3 +129,12 @@ def reconcile_export(dump: DataFrame, staged: DataFrame) -> DataFrame:
             "score_delta"
         ),
     )
+
+
+TICKER_BUCKETS = 64
+BUCKET = "ticker_bucket"
+
+
+def ticker_bucket(col: str = "ticker", buckets: int = TICKER_BUCKETS) -> Column:
+    """Storage bucket of a ticker: a stable hash, so one ticker's rows share a folder."""
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mention_signals.config import DEFAULT_LOAD_TIME
 from mention_signals.operators import merge, posts, prices, signals
@@ -38,3 +39,76 @@ def incremental_mart_refresh(spark: SparkSession, base_dir: str,
     return merge.refresh_lag_mart(
         previous, staged_before, post_dump_rows(spark, base_dir, load_time), staged_bars
     )
+
+
+def write_lag_mart(lag: DataFrame, path: str) -> None:
+    """Store the lag mart in ticker buckets, so a refresh can rewrite single buckets."""
+    lag.withColumn(merge.BUCKET, merge.ticker_bucket()).write.mode("overwrite").partitionBy(
+        merge.BUCKET
+    ).parquet(path)
+
+
+def refresh_stored_lag_mart(spark: SparkSession, mart_path: str, raw_posts_path: str,
+                            export: DataFrame, staged_prices: DataFrame, load_time: str,
+                            work_path: str) -> DataFrame:
+    """Append an export to the raw posts and rewrite only the lag-mart buckets it touches.
+
+    The posts as they were before the load are staged once; the export is conformed
+    and appended; the refreshed rows of the touched tickers, plus the untouched rows
+    sharing their buckets, are written to `work_path` first and then overwrite just
+    those buckets. Returns the touched tickers.
+    """
+    from mention_signals.operators import ingest
+    from mention_signals.sources.sinks import append_table, overwrite_partitions
+    from mention_signals.schemas import RAW_POSTS
+
+    before_path = f"{work_path.rstrip('/')}/staged_before"
+    staged_before = posts.stage_posts(spark.read.schema(RAW_POSTS).parquet(raw_posts_path))
+    staged_before.write.mode("overwrite").parquet(before_path)
+    staged_before = spark.read.parquet(before_path)
+    new_rows = ingest.conform_post_export(export, load_time)
+    append_table(new_rows, raw_posts_path)
+    new_rows = spark.read.schema(RAW_POSTS).parquet(raw_posts_path).filter(
+        F.col("ingested_at") == ingest.load_time_literal(load_time)
+    )
+    previous = spark.read.parquet(mart_path)
+    staged_after = merge.upsert_posts(staged_before, new_rows)
+    touched = merge.touched_tickers(staged_before, staged_after, new_rows)
+    touched.write.mode("overwrite").parquet(f"{work_path.rstrip('/')}/touched")
+    touched = spark.read.parquet(f"{work_path.rstrip('/')}/touched")
+    buckets = touched.select(merge.ticker_bucket().alias(merge.BUCKET)).distinct()
+    in_buckets = previous.join(buckets, merge.BUCKET, "left_semi").drop(merge.BUCKET)
+    refreshed = merge.refresh_lag_mart(in_buckets, staged_before, new_rows, staged_prices)
+    staged_out = f"{work_path.rstrip('/')}/buckets"
+    refreshed.withColumn(merge.BUCKET, merge.ticker_bucket()).write.mode("overwrite").parquet(
+        staged_out
+    )
+    overwrite_partitions(spark.read.parquet(staged_out), mart_path, merge.BUCKET)
+    return touched
+
+
+def upsert_current_posts_table(spark: SparkSession, current_path: str, export: DataFrame,
+                               load_time: str) -> str | None:
+    """Merge an export into the stored current-posts table and swap the result in.
+
+    Readers see either the old or the new table. A rerun with the same load time
+    yields the same table. Returns where the previous version was moved.
+    """
+    from mention_signals.operators import ingest
+    from mention_signals.sources.sinks import replace_table_atomically
+
+    current = spark.read.parquet(current_path)
+    merged = merge.upsert_posts(current, ingest.conform_post_export(export, load_time))
+    return replace_table_atomically(spark, merged, current_path)
+
+
+def upsert_price_table(spark: SparkSession, prices_path: str, feed: DataFrame,
+                       watchlist: DataFrame, load_time: str) -> str | None:
+    """Merge landed watchlist bars into the stored price table, one bar per ticker-day."""
+    from mention_signals.operators import ingest
+    from mention_signals.schemas import RAW_PRICES
+    from mention_signals.sources.sinks import replace_table_atomically
+
+    current = spark.read.schema(RAW_PRICES).parquet(prices_path)
+    merged = merge.upsert_bars(current, ingest.conform_price_feed(feed, watchlist, load_time))
+    return replace_table_atomically(spark, merged, prices_path)

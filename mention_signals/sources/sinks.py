@@ -43,3 +43,43 @@ def append_table(df: DataFrame, path: str) -> None:
 def replace_table(df: DataFrame, path: str) -> None:
     """Replace a Parquet table in full with the rows of `df`."""
     df.write.mode("overwrite").parquet(path)
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def replace_table_atomically(spark: SparkSession, df: DataFrame, path: str) -> str | None:
+    """Replace the table at `path` with `df` so readers see the old or the new version.
+
+    The new version is written to a sibling folder first; only when that write has
+    finished is the old folder renamed aside and the new one renamed into place
+    (directory renames are atomic on HDFS-like file systems). Returns where the
+    previous version was moved, or None if there was none; it is left for the caller.
+    """
+    token = uuid.uuid4().hex[:12]
+    staged = f"{path.rstrip('/')}.staging-{token}"
+    df.write.mode("error").parquet(staged)
+    fs, target = _filesystem(spark, path)
+    _, staged_path = _filesystem(spark, staged)
+    previous = None
+    if fs.exists(target):
+        previous = f"{path.rstrip('/')}.previous-{token}"
+        _, previous_path = _filesystem(spark, previous)
+        if not fs.rename(target, previous_path):
+            raise RuntimeError(f"could not move {path} aside")
+    if not fs.rename(staged_path, target):
+        raise RuntimeError(f"could not move the new version into {path}")
+    return previous
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+    """Overwrite only the partitions of `path` that occur in `df`; others stay as they are."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )

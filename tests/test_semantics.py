@@ -15,6 +15,7 @@ UTC = dt.timezone.utc
 LOAD = dt.datetime(2021, 2, 1, tzinfo=UTC)
 
 
+# All posts and bars below are made up for the tests.
 def _post(pid, day, title="$AAA to the moon", tickers='["AAA"]', score=1, author="u1",
           load=LOAD, comments=0):
     created = None if day is None else dt.datetime(2021, 1, day, 12, tzinfo=UTC)
