@@ -48,26 +48,42 @@ MENTION_SOURCE_COLUMNS = (
 )
 
 
+# Columns compared, in order, to pick the version of a post to keep.
+VERSION_ORDER = (
+    "ingested_at",
+    "score",
+    "num_comments",
+    "tickers_mentioned",
+    "created_utc",
+    "title",
+    "author",
+    "community",
+    "body",
+)
+
+
+def version_key(columns: tuple[str, ...] = RAW_POST_COLUMNS) -> Column:
+    """Struct whose maximum is the version to keep among rows with a load time.
+
+    Struct comparison treats NULL fields as smallest, which matches the order of
+    `latest_version_order` once the load time is present.
+    """
+    return F.struct(*[F.col(c) for c in VERSION_ORDER if c in columns])
+
+
 def latest_version_order(columns: tuple[str, ...] = RAW_POST_COLUMNS) -> list[Column]:
     """Order that puts the version of a post to keep first.
 
     The latest load wins (a NULL load time counts as latest), then the higher
-    score (NULL lowest). Remaining ties are broken by the other columns, those the
-    mention counts depend on first, so a choice made on `MENTION_SOURCE_COLUMNS`
-    alone always yields the same mentions as the full order.
+    score (NULL lowest). Remaining ties are broken by the other columns, largest
+    first and NULL lowest, those the mention counts depend on first, so a choice
+    made on `MENTION_SOURCE_COLUMNS` alone always yields the same mentions as the
+    full order. Among rows with a load time the winner is simply the maximum of
+    `version_key()`, which is how streams keep it in their state.
     """
-    order = [
-        ("ingested_at", F.col("ingested_at").desc_nulls_first()),
-        ("score", F.col("score").desc_nulls_last()),
-        ("num_comments", F.col("num_comments").desc_nulls_last()),
-        ("tickers_mentioned", F.col("tickers_mentioned").asc_nulls_last()),
-        ("created_utc", F.col("created_utc").asc_nulls_last()),
-        ("title", F.col("title").asc_nulls_last()),
-        ("author", F.col("author").asc_nulls_last()),
-        ("community", F.col("community").asc_nulls_last()),
-        ("body", F.col("body").asc_nulls_last()),
-    ]
-    return [expr for name, expr in order if name in columns]
+    first = [F.col("ingested_at").desc_nulls_first()]
+    rest = [F.col(c).desc_nulls_last() for c in VERSION_ORDER[1:] if c in columns]
+    return first + rest
 
 
 def latest_per_post(raw: DataFrame, columns: tuple[str, ...] = RAW_POST_COLUMNS) -> DataFrame:
