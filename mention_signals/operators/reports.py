@@ -128,14 +128,19 @@ def anomaly_level_breakdown(anomalies: DataFrame) -> DataFrame:
 def divergence_rate(lag: DataFrame) -> DataFrame:
     """Ticker-days per divergence signal and each signal's share of all mention days.
 
-    The total is a scalar subquery over the grouped rows.
+    The total is summed from the grouped rows and attached through a one-row join,
+    so the mention chain is computed once (Spark reuses the grouping's exchange).
     """
     per_signal = lag.groupBy("divergence_signal").agg(F.count(F.lit(1)).alias("days"))
-    total = per_signal.select(F.sum("days")).scalar()
-    return per_signal.select(
-        "divergence_signal",
-        "days",
-        (F.col("days") * F.lit(100.0) / total).alias("share_pct"),
+    total = per_signal.agg(F.sum("days").alias("_total")).withColumn("_one", F.lit(1))
+    return (
+        per_signal.withColumn("_one", F.lit(1))
+        .join(F.broadcast(total), "_one")
+        .select(
+            "divergence_signal",
+            "days",
+            (F.col("days") * F.lit(100.0) / F.col("_total")).alias("share_pct"),
+        )
     )
 
 

@@ -88,9 +88,15 @@ def heavy_hitter_tickers(staged: DataFrame, share: float = 0.01) -> DataFrame:
     """
     events = mention_events(staged).filter(F.col("ticker").isNotNull())
     counts = events.groupBy("ticker").agg(F.count(F.lit(1)).alias("est_mentions"))
-    total = counts.select(F.sum("est_mentions")).scalar()
+    # The total is summed from the same per-ticker counts and attached through a
+    # one-row join, so Spark reuses the counting exchange instead of reading the
+    # posts a second time.
+    total = counts.agg(F.sum("est_mentions").cast("long").alias("total")).withColumn(
+        "_one", F.lit(1)
+    )
     return (
-        counts.withColumn("total", total.cast("long"))
+        counts.withColumn("_one", F.lit(1))
+        .join(F.broadcast(total), "_one")
         .filter(F.col("est_mentions") >= F.col("total") * F.lit(share))
         .select("ticker", "est_mentions", "total")
     )

@@ -40,25 +40,39 @@ def quarantine_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.quarantined_prices(read_table(spark, base_dir, "raw_prices"))
 
 
+def _one_row_join(*rows: DataFrame) -> DataFrame:
+    """Put one-row aggregates side by side (broadcast joins on a constant key)."""
+    out = rows[0].withColumn("_one", F.lit(1))
+    for row in rows[1:]:
+        out = out.join(F.broadcast(row.withColumn("_one", F.lit(1))), "_one")
+    return out.drop("_one")
+
+
 def load_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Headline counts of a run, one row; each figure is a scalar subquery."""
+    """Headline counts of a run, one row; each input is aggregated once."""
     raw_posts = read_table(spark, base_dir, "raw_posts")
     raw_prices = read_table(spark, base_dir, "raw_prices")
-    staged = staged_posts(spark, base_dir)
-    mentions = daily_mentions(spark, base_dir)
-    bars = staged_prices(spark, base_dir)
-    valid = raw_posts.select(
-        F.count_if(F.col("post_id").isNotNull() & F.col("title").isNotNull())
-    ).scalar()
-    posts_staged = staged.select(F.count(F.lit(1))).scalar()
-    return spark.range(1).select(
-        raw_posts.select(F.count(F.lit(1))).scalar().alias("posts_loaded"),
-        (valid - posts_staged).alias("duplicates_removed"),
-        posts_staged.alias("posts_staged"),
-        mentions.select(F.coalesce(F.sum("mention_count"), F.lit(0)).cast("long")).scalar()
-        .alias("mention_events"),
-        mentions.select(F.count_distinct("ticker")).scalar().alias("tickers_mentioned"),
-        raw_prices.select(F.count(F.lit(1))).scalar().alias("price_rows"),
-        bars.select(F.count(F.lit(1))).scalar().alias("price_rows_staged"),
-        bars.select(F.count_distinct("ticker")).scalar().alias("tickers_priced"),
+    posts = raw_posts.agg(
+        F.count(F.lit(1)).alias("posts_loaded"),
+        F.count_if(F.col("post_id").isNotNull() & F.col("title").isNotNull()).alias("_valid"),
+    )
+    staged = staged_posts(spark, base_dir).agg(F.count(F.lit(1)).alias("posts_staged"))
+    mentions = daily_mentions(spark, base_dir).agg(
+        F.coalesce(F.sum("mention_count"), F.lit(0)).cast("long").alias("mention_events"),
+        F.count_distinct("ticker").alias("tickers_mentioned"),
+    )
+    prices = raw_prices.agg(F.count(F.lit(1)).alias("price_rows"))
+    bars = staged_prices(spark, base_dir).agg(
+        F.count(F.lit(1)).alias("price_rows_staged"),
+        F.count_distinct("ticker").alias("tickers_priced"),
+    )
+    return _one_row_join(posts, staged, mentions, prices, bars).select(
+        "posts_loaded",
+        (F.col("_valid") - F.col("posts_staged")).alias("duplicates_removed"),
+        "posts_staged",
+        "mention_events",
+        "tickers_mentioned",
+        "price_rows",
+        "price_rows_staged",
+        "tickers_priced",
     )
