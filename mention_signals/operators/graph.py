@@ -16,10 +16,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     checkpoint folder, which keeps the plan short and survives lost executors; only
     the count of changed labels reaches the driver.
     """
+    # Every round joins the edge list; checkpoint it once so rounds never rerun the
+    # job that produced the edges.
     both = (
         edges.select(F.col(src).alias("node"), F.col(dst).alias("other"))
         .unionByName(edges.select(F.col(dst).alias("node"), F.col(src).alias("other")))
         .distinct()
+        .checkpoint()
     )
     labels = both.groupBy("node").agg(
         F.least(F.min("other"), F.first("node")).alias("label")
@@ -30,26 +33,33 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
             .groupBy("node")
             .agg(F.min("label").alias("_n"))
         )
+        # The old label is kept beside the new one, so counting changes is a filter
+        # on the checkpointed round, not another join.
         updated = (
             labels.join(neighbour, "node", "left")
-            .select("node", F.least("label", F.coalesce("_n", "label")).alias("label"))
+            .select(
+                "node",
+                F.least("label", F.coalesce("_n", "label")).alias("label"),
+                F.col("label").alias("_old"),
+            )
             .checkpoint()
         )
-        changed = (
-            updated.join(labels.withColumnRenamed("label", "_old"), "node")
-            .filter(F.col("label") != F.col("_old"))
-            .count()
-        )
-        labels = updated
+        changed = updated.filter(F.col("label") != F.col("_old")).count()
+        labels = updated.drop("_old")
         if changed == 0:
             break
     return labels
 
 
 def comention_components(comentions: DataFrame, min_posts: int = 2) -> DataFrame:
-    """Tickers linked by at least `min_posts` shared posts, grouped into components."""
-    edges = comentions.filter(F.col("posts") >= min_posts).select(
-        F.col("ticker_a").alias("src"), F.col("ticker_b").alias("dst")
+    """Tickers linked by at least `min_posts` shared posts, grouped into components.
+
+    The edge list is checkpointed once and reused for labels and degrees.
+    """
+    edges = (
+        comentions.filter(F.col("posts") >= min_posts)
+        .select(F.col("ticker_a").alias("src"), F.col("ticker_b").alias("dst"))
+        .checkpoint()
     )
     labels = connected_components(edges)
     degree = (
