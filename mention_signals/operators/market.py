@@ -316,3 +316,51 @@ def spike_strategy_backtest(daily: DataFrame, staged_prices: DataFrame, hold: in
         )
 
     return signals.groupBy("ticker").applyInPandas(_walk_signals, BACKTEST_SCHEMA)
+
+
+EVENT_WINDOW = (-5, 10)
+
+
+def spike_event_study(daily: DataFrame, staged_prices: DataFrame,
+                      window: tuple[int, int] = EVENT_WINDOW,
+                      min_mentions: int = SPIKE_MENTIONS) -> DataFrame:
+    """Average price path around mention spikes, in trading sessions from the spike day.
+
+    For every spike day that has a bar, the close k sessions away (k from window[0]
+    to window[1]) is compared with the spike day's close: return_pct = (close_k -
+    close_0) / close_0 * 100. One row per k, pooled over all tickers: events with a
+    bar k sessions away, mean return, approximate median (a fixed-size sketch per
+    offset) and the share of rising paths. Offsets come from lead/lag over each
+    ticker's deduplicated bars (one window shuffle by ticker); the pooled aggregation
+    is partial, so no event set is held by one task.
+    """
+    bars = latest_bar_per_day(staged_prices).select("ticker", "price_date", "close")
+    w = Window.partitionBy("ticker").orderBy("price_date")
+    offsets = range(window[0], window[1] + 1)
+
+    def close_at(k: int) -> F.Column:
+        if k == 0:
+            return F.col("close")
+        return F.lead("close", k).over(w) if k > 0 else F.lag("close", -k).over(w)
+
+    wide = bars.select("ticker", "price_date", "close",
+                       *[close_at(k).alias(f"_c{i}") for i, k in enumerate(offsets)])
+    spikes = _known_days(daily).filter(F.col("mention_count") >= min_mentions).select(
+        "ticker", F.col("post_date").alias("price_date")
+    )
+    events = wide.join(spikes, ["ticker", "price_date"], "left_semi")
+    path = F.array(*[
+        F.struct(F.lit(k).cast("long").alias("k"),
+                 (F.try_divide(F.col(f"_c{i}") - F.col("close"), F.col("close"))
+                  * F.lit(100.0)).alias("r"))
+        for i, k in enumerate(offsets)
+    ])
+    points = events.select(F.explode(path).alias("p")).select(
+        F.col("p.k").alias("offset"), F.col("p.r").alias("return_pct")
+    ).filter(F.col("return_pct").isNotNull())
+    return points.groupBy("offset").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.avg("return_pct").alias("mean_return_pct"),
+        F.percentile_approx("return_pct", 0.5, 10000).alias("approx_median_return_pct"),
+        F.avg((F.col("return_pct") > 0).cast("double")).alias("rising_share"),
+    )

@@ -243,3 +243,8 @@ def sentiment_divergence_agreement(spark: SparkSession, base_dir: str) -> DataFr
     return text_signals.sentiment_divergence_agreement(
         staged_posts(spark, base_dir), lag_days(spark, base_dir)
     )
+
+
+def spike_event_study(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average price path from five sessions before to ten after each mention spike."""
+    return market.spike_event_study(daily_mentions(spark, base_dir), staged_prices(spark, base_dir))

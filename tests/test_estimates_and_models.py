@@ -236,3 +236,35 @@ def test_title_sentiment_on_made_up_titles(spark):
            for r in title_sentiment(df).collect()}
     assert got == {"a": (5, 0, "bullish"), "b": (0, 3, "bearish"), "c": (0, 0, "neutral"),
                    "d": (0, 0, "neutral"), "e": (2, 1, "bullish")}
+
+
+def test_spike_event_study_matches_brute_force(spark, sf_mid, duck_mid):
+    bars_sql = (
+        "WITH " + core_sql.STAGED_PRICES_CTE + "," + analytics_sql._DEDUP_BARS
+        + "\nSELECT ticker, price_date, close FROM dedup_bars ORDER BY ticker, price_date"
+    )
+    spikes_sql = core_sql.POSTS_CHAIN + """
+        SELECT ticker, post_date FROM daily_ticker_mentions
+        WHERE ticker IS NOT NULL AND post_date IS NOT NULL AND mention_count >= 10"""
+    series: dict = {}
+    for ticker, day, close in duck_rows(duck_mid, bars_sql):
+        series.setdefault(ticker, []).append((day, close))
+    spikes = set(duck_rows(duck_mid, spikes_sql))
+    paths: dict = {k: [] for k in range(-5, 11)}
+    for ticker, rows in series.items():
+        for i, (day, close) in enumerate(rows):
+            if (ticker, day) not in spikes:
+                continue
+            for k in paths:
+                if 0 <= i + k < len(rows):
+                    paths[k].append((rows[i + k][1] - close) / close * 100.0)
+    got = {r.offset: r for r in analytics.spike_event_study(spark, sf_mid).collect()}
+    assert sorted(got) == [k for k in paths if paths[k]]
+    for k, values in paths.items():
+        if not values:
+            continue
+        r = got[k]
+        assert r.events == len(values)
+        assert r.mean_return_pct == pytest.approx(sum(values) / len(values), rel=1e-9, abs=1e-9)
+        assert r.rising_share == pytest.approx(sum(v > 0 for v in values) / len(values))
+        assert _rank_ok(values, r.approx_median_return_pct, 0.5)
