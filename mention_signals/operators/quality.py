@@ -89,13 +89,17 @@ def unaccepted_communities(staged_posts: DataFrame,
 
 
 def repeated_price_bars(staged_prices: DataFrame) -> DataFrame:
-    """Ticker-days with more than one staged bar, with distinct closes and load times."""
+    """Ticker-days with more than one staged bar, with distinct closes and load times.
+
+    Distinct counts are planned as partial aggregates over (key, value) pairs, so a
+    ticker-day repeated very many times never collects its values in one place.
+    """
     return (
         staged_prices.groupBy("ticker", "price_date")
         .agg(
             F.count(F.lit(1)).alias("occurrences"),
-            F.size(F.collect_set("close")).cast("long").alias("distinct_closes"),
-            F.size(F.collect_set("ingested_at")).cast("long").alias("distinct_loads"),
+            F.count_distinct("close").alias("distinct_closes"),
+            F.count_distinct("ingested_at").alias("distinct_loads"),
         )
         .filter(F.col("occurrences") > 1)
     )
