@@ -36,14 +36,17 @@ class PriceBarUpsertStream:
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, watchlist: DataFrame,
-                 load_time: str):
+                 load_time: str, compact_every: int = 10):
         self.spark = spark
         self.tables = BatchTables(spark, state_dir)
         self.watchlist = watchlist
         self.load_time = load_time
+        self.compact_every = compact_every
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         self.tables.write("bars", batch.select("b.*").select(*RAW_PRICE_COLUMNS), batch_id)
+        if not (batch_id + 1) % self.compact_every:
+            self.tables.compact("bars", RAW_PRICES, batch_id, "latest", ["ticker", "price_date"])
 
     def run(self, history_dir: str, landing_dir: str, checkpoint_dir: str) -> None:
         """Merge what has landed in both folders; call again after new files land."""
