@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mention_signals.sources.sinks import work_dir
+
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          max_rounds: int = 200) -> DataFrame:
@@ -16,6 +18,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     checkpoint folder, which keeps the plan short and survives lost executors; only
     the count of changed labels reaches the driver.
     """
+    work_dir(edges.sparkSession)
     # Every round joins the edge list; checkpoint it once so rounds never rerun the
     # job that produced the edges.
     both = (
@@ -56,6 +59,7 @@ def comention_components(comentions: DataFrame, min_posts: int = 2) -> DataFrame
 
     The edge list is checkpointed once and reused for labels and degrees.
     """
+    work_dir(comentions.sparkSession)
     edges = (
         comentions.filter(F.col("posts") >= min_posts)
         .select(F.col("ticker_a").alias("src"), F.col("ticker_b").alias("dst"))

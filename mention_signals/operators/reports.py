@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mention_signals.config import HORIZONS, SPIKE_MENTIONS
 from mention_signals.functions import ratio_round_half_up
+from mention_signals.sources.sinks import work_dir
 
 
 def _ranked_top(df: DataFrame, order: list, k: int) -> DataFrame:
@@ -27,6 +28,7 @@ def numbered_in_order(df: DataFrame, order: list, name: str = "rank") -> DataFra
     per partition) give each partition's starting offset. The sorted rows are
     checkpointed so both passes see the same partitioning.
     """
+    work_dir(df.sparkSession)
     sorted_rows = (
         df.orderBy(*order)
         .withColumn("_id", F.monotonically_increasing_id())
