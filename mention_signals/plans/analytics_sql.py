@@ -483,3 +483,44 @@ SELECT c.node AS ticker, c.component,
        count(*) OVER (PARTITION BY c.component) AS component_size, d.degree
 FROM components c JOIN degrees d ON d.node = c.node
 """
+
+
+def _sql_list(words) -> str:
+    return "[" + ", ".join(f"'{w}'" for w in words) + "]"
+
+
+def _title_sentiment_sql() -> str:
+    from mention_signals.operators.text_signals import (
+        BEARISH_EMOJI,
+        BEARISH_WORDS,
+        BULLISH_EMOJI,
+        BULLISH_WORDS,
+    )
+
+    return "WITH " + STAGED_POSTS_CTE + f"""
+, tokens AS (
+    SELECT post_id, post_date, coalesce(title, '') AS text,
+           list_filter(regexp_split_to_array(lower(coalesce(title, '')), '[^\\p{{L}}\\p{{N}}]+'),
+                       lambda t: t <> '') AS words
+    FROM staged_posts
+)
+, scored AS (
+    SELECT post_id, post_date,
+           CAST(len(list_filter(words, lambda t: list_contains({_sql_list(BULLISH_WORDS)}, t)))
+                + len(regexp_extract_all(text, '{"|".join(BULLISH_EMOJI)}')) AS BIGINT)
+               AS bullish_terms,
+           CAST(len(list_filter(words, lambda t: list_contains({_sql_list(BEARISH_WORDS)}, t)))
+                + len(regexp_extract_all(text, '{"|".join(BEARISH_EMOJI)}')) AS BIGINT)
+               AS bearish_terms
+    FROM tokens
+)
+SELECT post_id, post_date, bullish_terms, bearish_terms,
+       bullish_terms - bearish_terms AS sentiment_score,
+       CASE WHEN bullish_terms > bearish_terms THEN 'bullish'
+            WHEN bullish_terms < bearish_terms THEN 'bearish'
+            ELSE 'neutral' END AS sentiment
+FROM scored
+"""
+
+
+TITLE_SENTIMENT_SCORES_SQL = _title_sentiment_sql()

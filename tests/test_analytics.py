@@ -36,6 +36,7 @@ NAMES = [
     "dynamic_threshold_accuracy",
     "mention_ar1_fit",
     "ticker_comention_components",
+    "title_sentiment_scores",
 ]
 
 
