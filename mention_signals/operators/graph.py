@@ -8,50 +8,58 @@ from pyspark.sql import functions as F
 from mention_signals.sources.sinks import work_dir
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 200) -> DataFrame:
-    """Label every node with the smallest node reachable from it.
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Label every node with the smallest node reachable from it, as (node, label).
 
-    Min-label propagation on DataFrames: each round joins the edge list with the
-    current labels and keeps the smallest label of each node's neighbourhood, until
-    no label changes. Each round's labels are checkpointed to the session's
-    checkpoint folder, which keeps the plan short and survives lost executors; only
-    the count of changed labels reaches the driver.
+    Each round points every node's larger neighbours, then its smaller ones, at the
+    smallest node in its neighbourhood. Components shrink to stars around their smallest
+    node in a number of rounds that grows with the logarithm of the longest path, and the
+    edge list never grows. Rounds go on until a round changes nothing. Each round is
+    checkpointed, which keeps the plan short and survives lost executors; only a count and
+    a checksum of the edges reach the driver. Edges with a null end are ignored.
     """
     work_dir(edges.sparkSession)
-    # Every round joins the edge list; checkpoint it once so rounds never rerun the
-    # job that produced the edges.
-    both = (
-        edges.select(F.col(src).alias("node"), F.col(dst).alias("other"))
-        .unionByName(edges.select(F.col(dst).alias("node"), F.col(src).alias("other")))
+    ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).dropna()
+    loops = ends.where(F.col("a") == F.col("b")).select(F.col("a").alias("node"),
+                                                        F.col("b").alias("label"))
+    links = (
+        ends.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("label"))
+        .distinct().checkpoint()
+    )
+    seen = None
+    while (state := _state(links)) != seen:
+        seen = state
+        links = _point_at_smallest(_point_larger_at_smallest(links)).checkpoint()
+    roots = links.select(F.col("label").alias("node"), "label").unionByName(loops).distinct()
+    return links.unionByName(roots.join(links.select("node"), "node", "left_anti"))
+
+
+def _state(links: DataFrame) -> tuple:
+    """A count and a checksum that differ when the set of links differs."""
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "label"))).first())
+
+
+def _point_larger_at_smallest(links: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node among it and its neighbours."""
+    both = links.unionByName(links.select(F.col("label").alias("node"), F.col("node").alias("label")))
+    smallest = both.groupBy("node").agg(F.min("label").alias("least"))
+    return (
+        both.where(F.col("label") > F.col("node")).join(smallest, "node")
+        .select(F.col("label").alias("node"), F.least("node", "least").alias("label"))
+        .distinct()
+    )
+
+
+def _point_at_smallest(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of these neighbours."""
+    smallest = links.groupBy("node").agg(F.min("label").alias("least"))
+    return (
+        links.join(smallest, "node").where(F.col("label") != F.col("least"))
+        .select(F.col("label").alias("node"), F.col("least").alias("label"))
+        .unionByName(smallest.select("node", F.col("least").alias("label")))
         .distinct()
-        .checkpoint()
     )
-    labels = both.groupBy("node").agg(
-        F.least(F.min("other"), F.first("node")).alias("label")
-    ).checkpoint()
-    for _ in range(max_rounds):
-        neighbour = (
-            both.join(labels.withColumnRenamed("node", "other"), "other")
-            .groupBy("node")
-            .agg(F.min("label").alias("_n"))
-        )
-        # The old label is kept beside the new one, so counting changes is a filter
-        # on the checkpointed round, not another join.
-        updated = (
-            labels.join(neighbour, "node", "left")
-            .select(
-                "node",
-                F.least("label", F.coalesce("_n", "label")).alias("label"),
-                F.col("label").alias("_old"),
-            )
-            .checkpoint()
-        )
-        changed = updated.filter(F.col("label") != F.col("_old")).count()
-        labels = updated.drop("_old")
-        if changed == 0:
-            break
-    return labels
 
 
 def comention_components(comentions: DataFrame, min_posts: int = 2) -> DataFrame:
