@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mention_signals.sources.sinks import new_run_dir
+
 ASCII_SPACE = " \t\n\x0b\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -46,9 +48,8 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     A null text counts as one empty line. Rows without an id stay as they are and lend no
     lines to the count. Rows that repeat an id count as one document.
 
-    The shuffles that find shared lines carry hashes and positions only. A line that a large
-    part of all documents holds is counted with partial aggregates, and the join that marks
-    its copies has no other need to keep them together, so Spark can split them.
+    The shuffles that find shared lines carry hashes and positions only, and a line that a
+    large part of all documents holds is counted with partial aggregates.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.split(text, "\n")
@@ -63,11 +64,13 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .select("_id", "_version", "_pos", F.xxhash64("_key").alias("_h1"),
                 F.xxhash64(F.lit(1), "_key").alias("_h2"))
     )
-    shared = (
-        keyed.groupBy("_h1", "_h2")
-        .agg(F.count_distinct("_id").alias("_documents"), F.min("_id").alias("_keeper"))
-        .where(F.col("_documents") >= min_documents)
-    )
+    # Read back from a table, the shared lines are dealt anew for the join. Only then can Spark
+    # split the copies of one very common line among tasks.
+    shared_at = new_run_dir(docs.sparkSession, "shared-lines")
+    keyed.groupBy("_h1", "_h2").agg(
+        F.count_distinct("_id").alias("_documents"), F.min("_id").alias("_keeper")
+    ).where(F.col("_documents") >= min_documents).drop("_documents").write.parquet(shared_at)
+    shared = docs.sparkSession.read.parquet(shared_at)
     dropped = (
         keyed.join(shared, ["_h1", "_h2"]).where(F.col("_id") != F.col("_keeper"))
         .groupBy("_id", "_version").agg(F.array_sort(F.collect_set("_pos")).alias("_dropped"))
