@@ -86,7 +86,7 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     runs = min(10_000, narrow.count() // rows_per_run + 1)
     shares = [i / runs for i in range(1, runs)]
     cuts = narrow.approxQuantile("_place", shares, 0.25 / runs) if shares else []
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    splits = [float("-inf"), *sorted({0.0, *cuts}), float("inf")]  # needs one cut at least
     placed = Bucketizer(splits=splits, inputCol="_place", outputCol="_run").transform(
         rows.withColumn("_place", place)).withColumn("_tie", F.xxhash64("_text"))
     key = F.struct(F.col("_id").isNotNull().alias("known"), "_id", "_tie")

@@ -76,8 +76,7 @@ def test_base_scores_by_hand(spark):
     log = lambda c: math.log10((c + 0.1) / (5 + 0.1 * 4))  # a twice, b once, two ends
     got = sorted((r.doc_id or 0, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 9)) for r in rows)
     whole = (7, 4, 3, 5, round(log(2) + log(1) + log(0) + log(2), 9))
-    assert got == [(0, 2, 2, 5, round(log(1) + log(2), 9)), whole, whole, (8, 1, 1, 5, round(log(2), 9))][:1] + [
-        whole, whole, (8, 1, 1, 5, round(log(2), 9))]
+    assert got == [(0, 2, 2, 5, round(log(1) + log(2), 9)), whole, whole, (8, 1, 1, 5, round(log(2), 9))]
 
 
 def test_hidden_states_beat_word_counts_on_held_out_texts(spark, sf_mid):
