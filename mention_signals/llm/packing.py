@@ -32,27 +32,30 @@ class TokenIds:
 
     def forget(self) -> None:
         self.words, self.pieces = WordIndex(), WordIndex()
+        self.rows = np.empty(0, np.int64)  # of each word in word_pieces
         self.word_pieces, self.piece_ids = Ragged(np.int32), Ragged(np.int32)
 
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.bpe.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
+
     def _learn(self, words: list[str]) -> None:
         """Encode new words. Common ones are cut into pieces first, and only new pieces encoded."""
-        known, whole = len(self.pieces), {}
-        parts = []
-        for word in words:
-            if "<|" in word or max(word) > LAST_LATIN:
-                parts.append([whole.setdefault(word, f"\n{word}")])
-            else:
-                parts.append(self.bpe.pieces_of(word.lower()))
-        codes, lengths = self.pieces.codes(parts)
-        self.word_pieces.extend(codes, lengths)
-        new = list(self.pieces.since(known))
-        plain = [p for p in new if p[0] != "\n"]
-        encode = lambda text: self.bpe.tokenizer.encode(text, add_special_tokens=False).ids
-        ids = np.array(encode(" ".join(plain)), np.int32)
-        each = iter(np.split(ids, np.flatnonzero(self.ends_word[ids])[:-1] + 1)) if plain else iter(())
-        found = [next(each) if p[0] != "\n" else np.array(encode(p[1:]), np.int32) for p in new]
-        if found:
-            self.piece_ids.extend(np.concatenate(found), np.fromiter(map(len, found), np.int64))
+        rare = np.fromiter(("<|" in w or max(w) > LAST_LATIN for w in words), bool, len(words))
+        order = np.argsort(rare, kind="stable")
+        self.rows = np.append(self.rows, len(self.rows) + np.argsort(order))
+        common = [words[i] for i in order[:len(words) - rare.sum()]]
+        known = len(self.pieces)
+        lines = np.fromiter(map(len, found := [self.bpe.pieces_of(line) for line in
+                                               "\n".join(common).lower().split("\n")] if common else []), np.int64)
+        codes, _ = self.pieces.codes(found)
+        self.word_pieces.extend(codes, lines)
+        if len(self.pieces) > known:
+            ids = self._ids(" ".join(self.pieces.since(known)))
+            self.piece_ids.extend(ids, np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1))
+        for i in order[len(common):]:
+            ids = self._ids(words[i])
+            self.word_pieces.extend(np.array([self.pieces["\n" + words[i]]]), np.array([1]))
+            self.piece_ids.extend(ids, np.array([len(ids)]))
 
     def encode(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's number of ids."""
@@ -60,7 +63,9 @@ class TokenIds:
             self.forget()
         known = len(self.words)
         codes, words = self.words.codes([self.bpe.words(t) for t in texts])
-        self._learn([w.decode() for w in self.words.since(known)])
+        if len(self.words) > known:
+            self._learn(b"\n".join(self.words.since(known)).decode().split("\n"))
+        codes = self.rows[codes]
         pieces = self.word_pieces.take(codes)
         ids = self.piece_ids.take(pieces)
         ends = lambda lengths, counts: np.concatenate([[0], np.cumsum(lengths)])[np.cumsum(counts)]
