@@ -68,7 +68,7 @@ def edited_paragraphs(a: Column, b: Column) -> Column:
 
 
 def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   rows_per_run: int = 2000) -> DataFrame:
+                   rows_per_run: int = 500) -> DataFrame:
     """Give each document the text of the one with the next larger id, as `next_text`.
 
     The last document gets the first one's text. A null id sorts first; rows that repeat an

@@ -123,7 +123,7 @@ def test_one_document_of_each_group_stays(spark):
 
 
 def test_edited_copies_and_fingerprints(spark):
-    texts = {4: "First sentence. Second one!\nThird line", 1: "", 9: None, 7: "añb", 12: "añb", 20: "🙂 odd"}
+    texts = {4: "First sentence. Second one!\nThird line", 1: "", 13: None, 7: "añb", 12: "añb", 20: "🙂 odd"}
     rows = [(k, v, "x") for k, v in texts.items()]
     got = {r.doc_id: r for r in text_tree.compare_with_edits(
         spark.createDataFrame(rows, "doc_id long, text string, next_text string")).collect()}
