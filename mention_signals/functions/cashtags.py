@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from mention_signals.config import CASHTAG_PATTERN
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def extract_cashtags(text: Column) -> Column:
     """Sorted distinct cashtag symbols of a text; [] when the text is NULL or has none.
@@ -27,8 +29,12 @@ def cashtag_json(text: Column) -> Column:
 
 
 def parse_ticker_array(json_text: Column) -> Column:
-    """Tolerant parse of stored ticker JSON into array<string>.
+    """Stored ticker JSON as array<string>; null elements and repeats are kept.
 
-    Malformed text, objects and NULL give NULL; null elements and repeats are kept.
+    Anything but exactly one JSON array gives NULL. `from_json` alone ignores text after
+    the array, so the text is parsed twice: as an object's value, which must be an array,
+    and as a list's content, which must be a single element.
     """
-    return F.from_json(json_text, "array<string>")
+    value = F.from_json(F.concat(F.lit('{"a":'), json_text, F.lit("}")), "a array<string>", STRICT_JSON)
+    alone = F.from_json(F.concat(F.lit("["), json_text, F.lit("]")), "array<string>", STRICT_JSON)
+    return F.when(F.size(alone) == 1, value["a"])

@@ -25,7 +25,7 @@ def ratio_round_half_up(num: Column, den: Column, places: int) -> Column:
     scale = 10**places
     n = num.cast("long")
     d = den.cast("long")
-    q = F.floor((F.lit(2 * scale) * n + d) / (F.lit(2) * d))
+    q = F.call_function("div", F.lit(2 * scale) * n + d, F.lit(2) * d)
     return F.when(d.isNull() | (d == 0) | n.isNull(), F.lit(None).cast("double")).otherwise(
         q.cast("double") / F.lit(float(scale))
     )

@@ -6,9 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def decimal_text(text: Column) -> Column:
+    """The trimmed text if it spells a decimal number, else NULL.
+
+    Casts also take forms such as '12d' and '0x1p3', which are no numbers in an export.
+    """
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(DECIMAL_NUMBER), trimmed)
+
+
 def number_text_value(text: Column) -> Column:
-    """The finite double a text spells, or NULL ('NA', '', 'abc', 'NaN' give NULL)."""
-    x = F.trim(text).try_cast("double")
+    """The finite double a text spells, or NULL ('NA', '', 'abc', 'NaN', '12d' give NULL)."""
+    x = decimal_text(text).try_cast("double")
     return F.when(
         x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x
     ).otherwise(F.lit(None).cast("double"))
@@ -20,6 +32,6 @@ def number_text_to_long(text: Column, default: int = 0) -> Column:
     Whole-number text converts exactly; other numbers ('12.7', '1e3') go through a
     double and are truncated ('12.7' gives 12).
     """
-    exact = F.trim(text).try_cast("long")
+    exact = decimal_text(text).try_cast("long")
     via_double = number_text_value(text).try_cast("long")
     return F.coalesce(exact, via_double, F.lit(default).cast("long"))

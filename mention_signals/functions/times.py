@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mention_signals.functions.text import decimal_text
+
 SECONDS_PER_DAY = 86400
 # Epoch seconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59Z.
 MIN_EPOCH_SECONDS = -62135596800
@@ -27,7 +29,7 @@ def epoch_text_to_timestamp(text: Column) -> Column:
 
     NULL when the text is missing, not a number, or outside years 1-9999.
     """
-    x = F.trim(text).try_cast("double")
+    x = decimal_text(text).try_cast("double")
     ok = x.isNotNull() & ~F.isnan(x) & (x >= F.lit(MIN_EPOCH_SECONDS)) & (
         x < F.lit(MAX_EPOCH_SECONDS + 1)
     )

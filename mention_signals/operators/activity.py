@@ -10,8 +10,8 @@ from mention_signals.functions import extract_cashtags, parse_ticker_array, rati
 from mention_signals.functions.times import utc_date, utc_hour_start
 from mention_signals.operators.posts import mention_events
 
-# ASCII white space removed from both ends of a title before comparing titles.
-TITLE_EDGE_SPACE = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
+# White space of any script, removed from both ends of a title before comparing titles.
+TITLE_EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
 def _gives_mentions() -> Column:
@@ -120,8 +120,8 @@ def ticker_comentions(staged: DataFrame, daily: DataFrame) -> DataFrame:
     """Unordered ticker pairs named together in posts, with first date and spike posts.
 
     Pairs are formed inside each post's own (short) ticker array with array
-    functions, so no join is needed to pair them; the pair counts are then a plain
-    aggregation with map-side combining.
+    functions, so no join is needed to pair them. Pairs are counted per day before the
+    spike days are joined, so a ticker in very many posts brings only its days to the join.
     """
     pairs = F.flatten(
         F.transform(
@@ -132,24 +132,30 @@ def ticker_comentions(staged: DataFrame, daily: DataFrame) -> DataFrame:
             ),
         )
     )
-    per_post = _post_tickers(staged).select(
-        "post_id", "post_date", F.explode(pairs).alias("p")
-    ).select("post_id", "post_date", F.col("p.a").alias("ticker_a"), F.col("p.b").alias("ticker_b"))
+    per_day = (
+        _post_tickers(staged).select("post_date", F.explode(pairs).alias("p"))
+        .groupBy(F.col("p.a").alias("ticker_a"), F.col("p.b").alias("ticker_b"), "post_date")
+        .agg(F.count(F.lit(1)).alias("_posts"))
+    )
     spikes = daily.filter(
         F.col("ticker").isNotNull()
         & F.col("post_date").isNotNull()
         & (F.col("mention_count") >= SPIKE_MENTIONS)
     ).select(F.col("ticker").alias("ticker_a"), "post_date", F.lit(True).alias("_spike"))
-    flagged = per_post.join(spikes, ["ticker_a", "post_date"], "left")
+    flagged = per_day.join(spikes, ["ticker_a", "post_date"], "left")
     return flagged.groupBy("ticker_a", "ticker_b").agg(
-        F.count(F.lit(1)).alias("posts"),
+        F.sum("_posts").alias("posts"),
         F.min("post_date").alias("first_date"),
-        F.count_if(F.coalesce(F.col("_spike"), F.lit(False))).alias("spike_posts"),
+        F.sum(F.when(F.col("_spike"), F.col("_posts")).otherwise(0)).alias("spike_posts"),
     )
 
 
 def ticker_first_seen(staged: DataFrame) -> DataFrame:
-    """When and by whom each ticker was first mentioned, and posts in its first 30 days."""
+    """When and by whom each ticker was first mentioned, and posts in its first 30 days.
+
+    Posts are counted per ticker and second before the first mentions are joined; a staged
+    post has one time, so it is counted once.
+    """
     events = mention_events(staged).filter(
         F.col("ticker").isNotNull() & F.col("created_utc").isNotNull()
     )
@@ -166,11 +172,12 @@ def ticker_first_seen(staged: DataFrame) -> DataFrame:
     )
     window_end = F.timestamp_seconds(F.unix_seconds("first_seen") + F.lit(30 * 86400))
     early = (
-        events.select("ticker", "post_id", "created_utc")
+        events.groupBy("ticker", "created_utc")
+        .agg(F.count_distinct("post_id").alias("_posts"))
         .join(first.select("ticker", "first_seen"), "ticker")
         .filter(F.col("created_utc") < window_end)
         .groupBy("ticker")
-        .agg(F.count_distinct("post_id").alias("mentions_first_30d"))
+        .agg(F.sum("_posts").alias("mentions_first_30d"))
     )
     return first.join(early, "ticker", "left").select(
         "ticker",

@@ -130,7 +130,7 @@ def divergence_outcomes(lag: DataFrame) -> DataFrame:
 def weekend_mentions_next_session(daily: DataFrame, staged_prices: DataFrame) -> DataFrame:
     """Mentions rolled forward to the ticker's next trading session (same day included).
 
-    An as-of join written as a union and a forward-looking window per ticker: each
+    An as-of join written as a union and a running window per ticker: each
     mention day takes the first bar date at or after it.
     """
     mentions = _known_days(daily).select(
@@ -147,12 +147,14 @@ def weekend_mentions_next_session(daily: DataFrame, staged_prices: DataFrame) ->
         F.lit(None).cast("long").alias("mention_count"),
         F.col("day").alias("_bar"),
     )
-    w = Window.partitionBy("ticker").orderBy("day", "_kind").rowsBetween(
-        0, Window.unboundedFollowing
+    # From the latest day back, the last bar seen is the next session. A frame that starts at
+    # the first row grows row by row; one that ends at the last would be recomputed for each.
+    w = Window.partitionBy("ticker").orderBy(F.desc("day"), F.desc("_kind")).rowsBetween(
+        Window.unboundedPreceding, 0
     )
     rolled = (
         mentions.unionByName(bars)
-        .withColumn("session_date", F.first("_bar", ignorenulls=True).over(w))
+        .withColumn("session_date", F.last("_bar", ignorenulls=True).over(w))
         .filter((F.col("_kind") == 0) & F.col("session_date").isNotNull())
     )
     return rolled.groupBy("ticker", "session_date").agg(

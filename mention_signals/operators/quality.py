@@ -56,15 +56,14 @@ def null_rows(staged_posts: DataFrame, staged_prices: DataFrame) -> DataFrame:
 def repeated_post_ids(raw: DataFrame) -> DataFrame:
     """Post ids with more than one raw row: rows, distinct load times, exact repeats.
 
-    Rows are first counted per distinct row (a map-side combined aggregate, so many
-    exact copies of one post collapse before any shuffle), then per post_id, again
-    with partial aggregation; a post loaded a huge number of times never lands in a
-    single task as raw rows.
+    Rows are first counted per distinct row, told apart by a hash so that no text crosses
+    the shuffle, then per post_id. Both counts are combined inside tasks first; a post
+    loaded a huge number of times never lands in a single task as raw rows.
     """
     cols = list(RAW_POST_COLUMNS) + ["raw_json"]
     rows = (
         raw.filter(F.col("post_id").isNotNull())
-        .groupBy(*cols)
+        .groupBy("post_id", "ingested_at", F.sha2(F.to_json(F.struct(*cols)), 256).alias("_row"))
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
     per_id = rows.groupBy("post_id").agg(

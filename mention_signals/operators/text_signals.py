@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mention_signals.functions import parse_ticker_array
+
 # Forum words read as bullish (lower case, whole words).
 BULLISH_WORDS = (
     "bull", "bullish", "buy", "buying", "calls", "call", "moon", "mooning", "rocket",
@@ -34,9 +36,10 @@ def _count_emoji(text: Column, emoji: tuple[str, ...]) -> Column:
     return F.size(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0))
 
 
-def title_sentiment(staged: DataFrame) -> DataFrame:
+def title_sentiment(staged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Bullish and bearish term counts per staged post, a net score and a label.
 
+    Columns named in `keep` are carried along.
     Tokens are lower-cased runs of letters and digits; every term occurrence counts.
     All work is built-in array and regex expressions, so it stays in generated code.
     """
@@ -47,6 +50,7 @@ def title_sentiment(staged: DataFrame) -> DataFrame:
     scored = staged.select(
         "post_id",
         "post_date",
+        *keep,
         (_count_in(tokens, BULLISH_WORDS) + _count_emoji(F.col("title"), BULLISH_EMOJI))
         .cast("long").alias("bullish_terms"),
         (_count_in(tokens, BEARISH_WORDS) + _count_emoji(F.col("title"), BEARISH_EMOJI))
@@ -71,16 +75,14 @@ def sentiment_divergence_agreement(staged: DataFrame, lag: DataFrame) -> DataFra
     days whose text agrees with the signal (bullish text on a bullish divergence,
     bearish text on a bearish one; NULL for NORMAL days).
     """
-    scored = title_sentiment(staged).select("post_id", "sentiment_score")
-    parsed = F.from_json(F.col("tickers_mentioned"), "array<string>")
-    pairs = staged.filter(F.col("has_ticker")).select(
-        "post_id",
+    parsed = parse_ticker_array(F.col("tickers_mentioned"))
+    pairs = title_sentiment(staged.filter(F.col("has_ticker")), keep=("tickers_mentioned",)).select(
         "post_date",
+        "sentiment_score",
         F.explode(F.array_distinct(F.filter(parsed, lambda x: x.isNotNull()))).alias("ticker"),
     )
     text_days = (
-        pairs.join(scored, "post_id")
-        .groupBy("ticker", "post_date")
+        pairs.groupBy("ticker", "post_date")
         .agg(F.avg("sentiment_score").alias("text_sentiment"))
     )
     l = lag.select("ticker", "post_date", "divergence_signal").alias("l")

@@ -199,7 +199,7 @@ def approx_distinct_authors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_heavy_hitter_tickers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tickers with at least one percent of all mentions."""
-    return stats.heavy_hitter_tickers(staged_posts(spark, base_dir))
+    return stats.heavy_hitter_tickers(_mention_posts(spark, base_dir))
 
 
 def approx_return_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:

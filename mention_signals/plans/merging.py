@@ -53,24 +53,27 @@ def refresh_stored_lag_mart(spark: SparkSession, mart_path: str, raw_posts_path:
                             work_path: str) -> DataFrame:
     """Append an export to the raw posts and rewrite only the lag-mart buckets it touches.
 
-    The posts as they were before the load are staged once; the export is conformed
-    and appended; the refreshed rows of the touched tickers, plus the untouched rows
-    sharing their buckets, are written to `work_path` first and then overwrite just
-    those buckets. Returns the touched tickers.
+    The posts of all other loads are staged once; the export is conformed and appended; the
+    refreshed rows of the touched tickers, plus the untouched rows sharing their buckets, are
+    written to `work_path` first and then overwrite just those buckets. A bucket that ends
+    up without rows is emptied. Returns the touched tickers.
+
+    A rerun after a stop at any point starts from the same posts, appends only the rows that
+    are missing, and gives the same mart.
     """
     from mention_signals.operators import ingest
     from mention_signals.sources.sinks import append_table, overwrite_partitions
     from mention_signals.schemas import RAW_POSTS
 
+    in_load = F.col("ingested_at").eqNullSafe(ingest.load_time_literal(load_time))
+    raw = spark.read.schema(RAW_POSTS).parquet(raw_posts_path)
     before_path = f"{work_path.rstrip('/')}/staged_before"
-    staged_before = posts.stage_posts(spark.read.schema(RAW_POSTS).parquet(raw_posts_path))
+    staged_before = posts.stage_posts(raw.filter(~in_load))
     staged_before.write.mode("overwrite").parquet(before_path)
     staged_before = spark.read.parquet(before_path)
     new_rows = ingest.conform_post_export(export, load_time)
-    append_table(new_rows, raw_posts_path)
-    new_rows = spark.read.schema(RAW_POSTS).parquet(raw_posts_path).filter(
-        F.col("ingested_at") == ingest.load_time_literal(load_time)
-    )
+    append_table(new_rows.exceptAll(raw.filter(in_load).select(*new_rows.columns)), raw_posts_path)
+    new_rows = spark.read.schema(RAW_POSTS).parquet(raw_posts_path).filter(in_load)
     previous = spark.read.parquet(mart_path)
     staged_after = merge.upsert_posts(staged_before, new_rows)
     touched = merge.touched_tickers(staged_before, staged_after, new_rows)
@@ -83,32 +86,36 @@ def refresh_stored_lag_mart(spark: SparkSession, mart_path: str, raw_posts_path:
     refreshed.withColumn(merge.BUCKET, merge.ticker_bucket()).write.mode("overwrite").parquet(
         staged_out
     )
-    overwrite_partitions(spark.read.parquet(staged_out), mart_path, merge.BUCKET)
+    rewritten = spark.read.parquet(staged_out)
+    overwrite_partitions(rewritten, mart_path, merge.BUCKET)
+    # Overwriting leaves buckets alone that have no new rows; there are few buckets.
+    for row in buckets.join(rewritten.select(merge.BUCKET).distinct(), merge.BUCKET, "left_anti").collect():
+        rewritten.drop(merge.BUCKET).limit(0).write.mode("overwrite").parquet(
+            f"{mart_path.rstrip('/')}/{merge.BUCKET}={row[0]}")
     return touched
 
 
 def upsert_current_posts_table(spark: SparkSession, current_path: str, export: DataFrame,
-                               load_time: str) -> str | None:
-    """Merge an export into the stored current-posts table and swap the result in.
+                               load_time: str) -> str:
+    """Merge an export into the stored current-posts table, as its next version.
 
-    Readers see either the old or the new table. A rerun with the same load time
-    yields the same table. Returns where the previous version was moved.
+    Readers (`sources.sinks.read_version`) see either the old or the new table. A rerun with
+    the same load time yields the same table. Returns where the new version lies.
     """
     from mention_signals.operators import ingest
-    from mention_signals.sources.sinks import replace_table_atomically
+    from mention_signals.sources.sinks import read_version, write_version
 
-    current = spark.read.parquet(current_path)
+    current = read_version(spark, current_path)
     merged = merge.upsert_posts(current, ingest.conform_post_export(export, load_time))
-    return replace_table_atomically(spark, merged, current_path)
+    return write_version(merged, current_path)
 
 
 def upsert_price_table(spark: SparkSession, prices_path: str, feed: DataFrame,
-                       watchlist: DataFrame, load_time: str) -> str | None:
+                       watchlist: DataFrame, load_time: str) -> str:
     """Merge landed watchlist bars into the stored price table, one bar per ticker-day."""
     from mention_signals.operators import ingest
-    from mention_signals.schemas import RAW_PRICES
-    from mention_signals.sources.sinks import replace_table_atomically
+    from mention_signals.sources.sinks import read_version, write_version
 
-    current = spark.read.schema(RAW_PRICES).parquet(prices_path)
+    current = read_version(spark, prices_path)
     merged = merge.upsert_bars(current, ingest.conform_price_feed(feed, watchlist, load_time))
-    return replace_table_atomically(spark, merged, prices_path)
+    return write_version(merged, prices_path)

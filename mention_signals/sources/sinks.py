@@ -51,28 +51,33 @@ def _filesystem(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def replace_table_atomically(spark: SparkSession, df: DataFrame, path: str) -> str | None:
-    """Replace the table at `path` with `df` so readers see the old or the new version.
+def _current_version(spark: SparkSession, path: str) -> tuple[int, str]:
+    """Number and folder of the newest complete version; (0, path) while there is none."""
+    fs, root = _filesystem(spark, path)
+    best = (0, path)
+    for status in fs.listStatus(root) if fs.exists(root) else ():
+        folder = status.getPath()
+        number = folder.getName().removeprefix("version-").split("-")[0]
+        if number.isdigit() and fs.exists(_filesystem(spark, f"{folder}/_SUCCESS")[1]):
+            best = max(best, (int(number), str(folder)))
+    return best
 
-    The new version is written to a sibling folder first; only when that write has
-    finished is the old folder renamed aside and the new one renamed into place
-    (directory renames are atomic on HDFS-like file systems). Returns where the
-    previous version was moved, or None if there was none; it is left for the caller.
+
+def read_version(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of the table at `path`, or the plain table there."""
+    return spark.read.parquet(_current_version(spark, path)[1])
+
+
+def write_version(df: DataFrame, path: str) -> str:
+    """Write `df` as the next version of the table at `path`, and return its folder.
+
+    A version counts once its write has finished, so a stop at any point leaves the one
+    before it in place. Older versions stay; whoever runs the job may delete them.
     """
-    token = uuid.uuid4().hex[:12]
-    staged = f"{path.rstrip('/')}.staging-{token}"
-    df.write.mode("error").parquet(staged)
-    fs, target = _filesystem(spark, path)
-    _, staged_path = _filesystem(spark, staged)
-    previous = None
-    if fs.exists(target):
-        previous = f"{path.rstrip('/')}.previous-{token}"
-        _, previous_path = _filesystem(spark, previous)
-        if not fs.rename(target, previous_path):
-            raise RuntimeError(f"could not move {path} aside")
-    if not fs.rename(staged_path, target):
-        raise RuntimeError(f"could not move the new version into {path}")
-    return previous
+    number = _current_version(df.sparkSession, path)[0] + 1
+    folder = f"{path.rstrip('/')}/version-{number:06d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("error").parquet(folder)
+    return folder
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
