@@ -76,9 +76,18 @@ def count_words(docs: DataFrame, text_col: str) -> DataFrame:
 
 
 def read_vocabulary(counts: DataFrame, known_words: int, own_symbols: int) -> Vocabulary:
-    """The commonest words with their counts, and the mass of each class of other words."""
-    order = [F.desc("n"), "word"]
-    top = counts.orderBy(*order).limit(known_words).collect()
+    """The commonest words with their counts, and the mass of each class of other words.
+
+    Words of similar counts are taken together, as many levels as hold `known_words` at most.
+    The driver receives those words and the sizes of a few hundred levels.
+    """
+    level = F.floor(F.log("n") * 20)
+    room, lowest = known_words, float("inf")
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        if (room := room - row["count"]) < 0:
+            break
+        lowest = row.level
+    top = sorted(counts.where(level >= lowest).collect(), key=lambda r: (-r.n, r.word))
     own = [row.word for row in top[:own_symbols]]
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     ending = F.crc32(F.expr(f"substring(word, -{CLASS_BYTES}, {CLASS_BYTES})")) % CLASSES
@@ -250,8 +259,8 @@ def score_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id"
     training), `train_tokens`, `base_score` (every token by its smoothed count alone) and
     `score` (the hidden states' likelihood of the whole text). A null text counts as empty.
 
-    Tasks look up the `known_words` commonest words. Counts of rarer ones come from a join;
-    none of these makes up more than one in `known_words` of all tokens, so no key is hot.
+    Tasks look up the commonest words, `known_words` at most. Counts of rarer ones come from a
+    join; each of these is about one in `known_words` of all tokens at most, so no key is hot.
     """
     spark = docs.sparkSession
     counts_at, parts_at = new_run_dir(spark, "word-counts"), new_run_dir(spark, "text-scores")
