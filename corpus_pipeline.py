@@ -24,14 +24,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents written mostly in one of the languages that the corpus names.
+    """Documents written in the languages that the corpus names, mixed ones included.
 
-    Texts without letters go, as do texts whose best language has under half of the mean
-    chance.
+    Texts without letters go, as do texts in which no language has a mean chance of 0.3.
     """
     field = language_id.train(docs.where(fold("doc_id", 4) != 2))
     found = language_id.identify_language(docs, field)
-    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= 0.5)).select(*docs.columns)
+    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= 0.3)).select(*docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
