@@ -16,6 +16,8 @@ from mention_signals.llm.words import REMEMBERED_WORDS, Ragged, WordIndex
 
 SPACE = "▁"
 SPACE_BYTES = SPACE.encode()
+#: Pairs of pieces whose merging a process remembers.
+REMEMBERED_PAIRS = 1_000_000
 #: Cuts before spaces and around line ends, and (finer) between Latin letters and ASCII signs.
 #: Texts may be cut where no piece of the model crosses.
 WORDS = re.compile(rb" *[^ \n]+| +|\n").findall
@@ -75,6 +77,9 @@ class PieceEncoder:
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.bytes_of = {i: piece.replace(SPACE, " ").encode() for piece, i in self.ids.items()}
         self.bytes_of |= {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
+        spelled = [self.bytes_of.get(i, b"") for i in range(model.get_piece_size())]
+        self.spelled = Ragged(np.uint8)
+        self.spelled.extend(np.frombuffer(b"".join(spelled), np.uint8), np.fromiter(map(len, spelled), np.int64))
         self.pieces = list(self.ids)
         cut = [LETTERS_AND_SIGNS(self.bytes_of[i]) for i in plain]
         self.segments_of = LETTERS_AND_SIGNS if max(map(len, cut)) == 1 else WORDS
@@ -86,7 +91,8 @@ class PieceEncoder:
 
     def forget(self) -> None:
         self.index, self.found = WordIndex(), Ragged(np.int32)
-        self.apart.clear()
+        if len(self.apart) > REMEMBERED_PAIRS:
+            self.apart.clear()
 
     @staticmethod
     def _letters(text: str) -> np.ndarray:
@@ -170,9 +176,13 @@ class PieceEncoder:
         ends = np.concatenate([[0], np.cumsum(self.found.lengths(codes))])[np.cumsum(segments)]
         return self.found.take(codes), np.diff(ends, prepend=0)
 
-    def decode(self, ids: list[int]) -> bytes:
-        """The text of the ids, without the space that encoding puts first."""
-        return b"".join(map(self.bytes_of.__getitem__, ids))[1:]
+    def decode(self, ids: np.ndarray, lengths: np.ndarray) -> list[bytes]:
+        """The texts of ids laid end to end, without the space that encoding puts first."""
+        spelled = self.spelled.take(ids).tobytes()
+        places = np.concatenate([[0], np.cumsum(self.spelled.lengths(ids))])
+        ends = np.cumsum(lengths)
+        return [spelled[begin + 1:end] for begin, end in zip(
+            places[ends - lengths].tolist(), places[ends].tolist())]
 
 
 @cache
@@ -224,8 +234,11 @@ def decode_pieces(encoded: DataFrame, model_path: str, ids_col: str = "piece_ids
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = piece_encoder(model_path).decode
         for batch in batches:
-            texts = [None if ids is None else decode(ids.values.to_pylist()).decode(errors="replace")
-                     for ids in batch.column(ids_col)]
+            lists = batch.column(ids_col)
+            ids = lists.flatten().to_numpy(zero_copy_only=False)
+            lengths = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            texts = [text.decode(errors="replace") if known else None
+                     for text, known in zip(decode(ids, lengths), lists.is_valid().to_pylist())]
             yield batch.append_column("decoded", pa.array(texts, pa.string()))
 
     return encoded.drop("decoded").mapInArrow(per_batch, f"{kinds}, decoded string")
@@ -244,11 +257,10 @@ def encode_and_check(docs: DataFrame, model_path: str, id_col: str = "doc_id",
         encoder = piece_encoder(model_path)
         for batch in batches:
             for part, ids, lengths in _encoded(encoder, batch):
-                lists = _lists(ids, lengths)
-                same = [encoder.decode(own.values.to_pylist()) == (text.as_py() or b"")
-                        for own, text in zip(lists, part.column(1))]
+                same = [own == (text or b"") for own, text in zip(
+                    encoder.decode(ids, lengths), part.column(1).to_pylist())]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), lists, pa.array(lengths), pa.array(same, pa.bool_())],
+                    [part.column(0), _lists(ids, lengths), pa.array(lengths), pa.array(same, pa.bool_())],
                     ["id", "piece_ids", "n_pieces", "round_trip"])
 
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary")).mapInArrow(
