@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mention_signals.sources.sinks import work_dir
+
 PROFILE_FEATURES = (
     "log_mentions",
     "log_peak",
@@ -47,8 +48,9 @@ def ticker_profile_clusters(scorecard: DataFrame, k: int = 3, seed: int = 7) ->
             KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="cluster"),
         ]
     )
-    # k-means passes over the rows many times; keep the (one row per ticker) input.
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    # k-means passes over the rows many times; write the (one row per ticker) input once.
+    work_dir(scorecard.sparkSession)
+    rows = rows.checkpoint()
     assigned = pipeline.fit(rows).transform(rows).drop("_raw", "_features")
     order = assigned.groupBy("cluster").agg(F.avg("log_mentions").alias("_hype"))
     ranked = order.withColumn(

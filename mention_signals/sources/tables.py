@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mention_signals.schemas import TABLES
 
@@ -33,3 +38,39 @@ def read_landed_bars(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
     if fmt == "csv":
         reader = reader.option("header", True)
     return reader.format(fmt).load(path)
+
+
+def unreadable_bar_files(spark: SparkSession, path: str) -> DataFrame:
+    """Landed Parquet files that cannot be read in full: `ticker`, `file` and `error`.
+
+    The ticker is the name of the file's folder. Tasks read the files one at a time; each
+    holds the daily bars of one symbol, so it is small.
+    """
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for files in batches:
+            errors = []
+            for content in files["content"]:
+                try:
+                    pq.read_table(pa.BufferReader(content))
+                    errors.append(None)
+                except (pa.ArrowException, OSError) as error:
+                    errors.append(str(error))
+            yield files.assign(error=errors)[["file", "error"]]
+
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        .option("pathGlobFilter", "*.parquet").load(path)
+        .select(F.col("_metadata.file_path").alias("file"), "content")
+    )
+    return files.mapInPandas(check, "file string, error string").where("error is not null").select(
+        F.url_decode(F.element_at(F.split("file", "/"), -2)).alias("ticker"), "file", "error")
+
+
+def read_sound_bars(spark: SparkSession, path: str, unreadable: DataFrame) -> DataFrame:
+    """Landed bars without any row of the `unreadable` files, so one bad file stops no other."""
+    bars = (
+        spark.read.schema(TABLES["price_feed"]).option("recursiveFileLookup", True)
+        .option("pathGlobFilter", "*.parquet").option("ignoreCorruptFiles", True).parquet(path)
+    )
+    return bars.withColumn("file", F.col("_metadata.file_path")).join(
+        unreadable.select("file"), "file", "left_anti").drop("file")
