@@ -15,9 +15,9 @@ import argparse
 import inspect
 import sys
 
-from mention_signals.plans import analytics, checks, core, loading, merging, reporting
+from mention_signals.plans import analytics, checks, core, loading, merging, reporting, studies
 
-JOB_MODULES = (core, loading, checks, merging, reporting, analytics)
+JOB_MODULES = (core, loading, checks, merging, reporting, analytics, studies)
 
 
 def available_jobs() -> dict:
