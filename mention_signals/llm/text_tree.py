@@ -1,9 +1,9 @@
-"""Merkle trees over the sections and paragraphs of a text.
+"""Merkle trees over the sections, paragraphs and words of a text.
 
 A paragraph is a line. A section is a run of paragraphs that ends where a paragraph's own
 hash says so, so an edit moves no section borders but those beside it. The root hashes
 the sections: equal texts have equal roots, and where roots differ, the differing sections
-lead to the edited paragraphs.
+lead to the edited paragraphs, and those to the edited words.
 """
 
 from __future__ import annotations
@@ -12,31 +12,36 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Bits of a sentence's number that hold its length; the rest hold its hash.
-LENGTH_BITS = 20
-MAX_LENGTH = (1 << LENGTH_BITS) - 1
+#: A word with the character after it. Longer runs of letters, as in texts without spaces, are
+#: cut, so that an edit in one leaves the rest comparable.
+WORD = r"[\p{L}\p{M}\p{N}]{1,16}[^\p{L}\p{M}\p{N}]?|[^\p{L}\p{M}\p{N}]"
+#: Low bits of a word's number: its length, and which of two compared texts it is from.
+LENGTH_BITS, SIDE_BITS = 5, 1
 
 
 def text_tree(text: Column) -> Column:
-    """The tree of a text: root, sections, paragraphs (with their section) and sentences.
+    """The tree of a text: its root, sections, their paragraphs, and the words of those.
 
-    `sentences` holds one number per sentence, from its hash and its length; it measures
-    how much two texts share even where every paragraph was touched. Null is read as ''.
+    A word is a number made of its hash and its length. Null is read as ''.
     """
-    text = F.coalesce(text, F.lit(""))
-    # Each paragraph hash ends with '|' if it closes a section (one in eight does).
-    paragraphs = F.transform(F.split(text, "\n"), lambda p: F.md5(p))
-    closes = lambda h: F.right(h, F.lit(1)).isin("0", "8")
-    chained = F.array_join(F.transform(paragraphs, lambda h: F.concat(
-        h, F.when(closes(h), F.lit("|")).otherwise(F.lit(" ")))), "")
-    sections = F.transform(F.split(F.btrim(chained, F.lit(" |")), r"\|"), lambda s: F.struct(
-        F.md5(s).alias("hash"), F.split(F.btrim(s), " ").alias("paragraphs")))
-    sentences = F.transform(F.split(text, r"(?<=[.!?\n])"), lambda s: F.xxhash64(s).bitwiseAND(
-        F.lit(~MAX_LENGTH)).bitwiseOR(F.least(F.char_length(s), F.lit(MAX_LENGTH)).cast("long")))
-    with_root = lambda s: F.struct(
-        F.sha2(F.array_join(F.transform(s, lambda x: x["hash"]), " "), 256).alias("root"),
-        s.alias("sections"))
-    return F.struct(_once(sections, with_root).alias("tree"), sentences.alias("sentences"))
+    paragraphs = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda p: F.struct(
+        F.md5(p).alias("hash"), F.transform(F.regexp_extract_all(p, F.lit(WORD), F.lit(0)), _number).alias("words")))
+    # One paragraph in eight closes a section; the last one always does.
+    closes = lambda p, i: F.right(F.get(p, i)["hash"], F.lit(1)).isin("0", "8") | (i == F.size(p) - 1)
+    ends = lambda p: F.filter(F.sequence(F.lit(0), F.size(p) - 1), lambda i: closes(p, i))
+    sections = _once(paragraphs, lambda p: _once(ends(p), lambda e: F.transform(_runs(p, e), lambda s: F.struct(
+        F.md5(F.array_join(s["hash"], " ")).alias("hash"), s.alias("paragraphs")))))
+    return _once(sections, lambda s: F.struct(
+        F.sha2(F.array_join(s["hash"], " "), 256).alias("root"), s.alias("sections")))
+
+
+def _number(word: Column) -> Column:
+    low = LENGTH_BITS + SIDE_BITS
+    return F.shiftleft(F.xxhash64(word), low).bitwiseOR(F.shiftleft(F.char_length(word).cast("long"), SIDE_BITS))
+
+
+def _length(word: Column) -> Column:
+    return F.shiftright(word, SIDE_BITS).bitwiseAND(F.lit((1 << LENGTH_BITS) - 1))
 
 
 def _once(value: Column, use) -> Column:
@@ -44,27 +49,89 @@ def _once(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
+def _runs(items: Column, ends: Column) -> Column:
+    """`items` cut after each of the places `ends`."""
+    def run(end: Column, i: Column) -> Column:
+        before = F.coalesce(F.get(ends, i - 1), F.lit(-1))
+        return F.slice(items, before + 2, end - before)
+
+    return F.transform(ends, run)
+
+
 def root(tree: Column) -> Column:
     """The fingerprint of a whole text."""
-    return tree["tree"]["root"]
+    return tree["root"]
+
+
+def _unpaired(a: Column, b: Column) -> Column:
+    """What is left of two arrays of nodes once nodes of equal hash are struck out in pairs.
+
+    Returns structs of `side` (0 for `a`, 1 for `b`) and `node`.
+    """
+    sided = lambda nodes, side: F.transform(nodes, lambda n, i: F.struct(
+        n["hash"].alias("hash"), F.lit(side).alias("side"), i.alias("place")))
+    ends = lambda x: F.filter(F.sequence(F.lit(0), F.size(x) - 1), lambda i: ~F.get(x, i)["hash"].eqNullSafe(
+        F.get(x, i + 1)["hash"]))
+
+    def left(same: Column) -> Column:
+        # Those of `a` come first, so what one side has more of is at one end.
+        more = F.size(same) - 2 * F.aggregate(same["side"], F.lit(0), lambda n, side: n + side)
+        return F.slice(same, F.when(more >= 0, 1).otherwise(more), F.abs(more))
+
+    groups = _once(F.sort_array(F.concat(sided(a, 0), sided(b, 1))), lambda x: _once(ends(x), lambda e: _runs(x, e)))
+    return F.transform(F.flatten(F.transform(groups, left)), lambda x: F.struct(
+        x["side"].alias("side"), F.when(x["side"] == 0, F.get(a, x["place"])).otherwise(F.get(b, x["place"])).alias("node")))
+
+
+def _below(nodes: Column, side: int, children: str) -> Column:
+    """The children of one side's nodes, end to end."""
+    return F.flatten(F.filter(nodes, lambda x: x["side"] == side)["node"][children])
+
+
+def _differing_paragraphs(a: Column, b: Column) -> Column:
+    """The paragraphs that two trees do not share, looked for below differing sections only."""
+    return _once(_unpaired(a["sections"], b["sections"]), lambda s: _once(
+        F.struct(_below(s, 0, "paragraphs").alias("a"), _below(s, 1, "paragraphs").alias("b")),
+        lambda p: _unpaired(p["a"], p["b"])))
+
+
+def _shared_length(a: Column, b: Column) -> Column:
+    """Characters in words that both arrays hold, each as often as both do."""
+    both = F.sort_array(F.concat(a, F.transform(b, lambda w: w.bitwiseOR(F.lit(1)))))
+    state = lambda word, spare, shared: F.struct(word.alias("word"), spare.alias("spare"), shared.alias("shared"))
+
+    def add(seen: Column, w: Column) -> Column:
+        # Of equal words those of `a` come first; each one of `b` takes one of them.
+        word = w.bitwiseAND(F.lit(-2))
+        spare = F.when(seen["word"] == word, seen["spare"]).otherwise(F.lit(0))
+        return F.when(word == w, state(word, spare + 1, seen["shared"])).when(
+            spare > 0, state(word, spare - 1, seen["shared"] + _length(w))).otherwise(
+            state(word, F.lit(0), seen["shared"]))
+
+    return F.aggregate(both, state(F.lit(0).cast("long"), F.lit(0), F.lit(0).cast("long")), add)["shared"]
+
+
+def _words_length(words: Column) -> Column:
+    return F.aggregate(words, F.lit(0).cast("long"), lambda n, w: n + _length(w))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of text, 0 to 1, in sentences that both trees hold; 1 for equal roots."""
-    size = lambda s: F.aggregate(s, F.lit(0).cast("long"),
-                                 lambda n, x: n + x.bitwiseAND(F.lit(MAX_LENGTH)))
-    larger = F.greatest(size(F.array_distinct(a["sentences"])), size(F.array_distinct(b["sentences"])))
-    shared = size(F.array_intersect(a["sentences"], b["sentences"]))
-    return F.when(root(a) == root(b), F.lit(1.0)).otherwise(
-        F.coalesce(F.try_divide(shared, larger), F.lit(0.0)))
+    """Share of the longer text, 0 to 1, in words that both hold; 1 for equal roots.
+
+    Equal sections and paragraphs count whole; only the words of the others are compared.
+    A word counts as often as both texts hold it.
+    """
+    length = lambda t: _words_length(F.flatten(F.flatten(t["sections"]["paragraphs"])["words"]))
+    apart = lambda: _once(_differing_paragraphs(a, b), lambda p: _once(
+        F.struct(_below(p, 0, "words").alias("a"), _below(p, 1, "words").alias("b")),
+        lambda w: _words_length(w["a"]) - _shared_length(w["a"], w["b"])))
+    share = _once(length(a), lambda n: F.try_divide(n - apart(), F.greatest(n, length(b))))
+    return F.when(root(a) == root(b), F.lit(1.0)).otherwise(F.coalesce(share, F.lit(0.0)))
 
 
 def edited_paragraphs(a: Column, b: Column) -> Column:
     """Hashes of the paragraphs of `b` that `a` lacks, found below differing sections only."""
-    differing = F.filter(b["tree"]["sections"], lambda s: ~F.exists(
-        a["tree"]["sections"], lambda t: t["hash"] == s["hash"]))
-    return F.array_except(F.flatten(F.transform(differing, lambda s: s["paragraphs"])),
-                          F.flatten(F.transform(a["tree"]["sections"], lambda s: s["paragraphs"])))
+    return F.filter(_differing_paragraphs(a, b), lambda x: x["side"] == 1)["node"]["hash"]
 
 
 def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

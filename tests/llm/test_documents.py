@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import re
+from collections import Counter
 
 import pytest
 import xxhash
@@ -155,3 +157,28 @@ def test_differing_branches_lead_to_the_edited_paragraph(spark):
         text_tree.likeness(text_tree.text_tree(F.col("a")), text_tree.text_tree(F.col("b"))).alias("near")).first()
     assert row.new == [hashlib.md5(b"changed here").hexdigest()]
     assert 0.95 < row.near < 1
+
+
+def test_likeness_counts_words_below_differing_branches(spark):
+    def words(text: str) -> Counter:
+        return Counter(w for p in text.split("\n") for w in re.findall(r"\w{1,16}\W?|\W", p))
+
+    # Made-up texts: no punctuation, one repeated sentence, no spaces, moved and repeated lines.
+    plain = " ".join(f"word{i}" for i in range(60))
+    lines = [f"paragraph {i % 70}" for i in range(200)]
+    pairs = [
+        (plain, plain[:len(plain) // 2] + " and quite another end"),
+        ("Same again. " * 40, "Same again. " * 20 + "Now it differs. " * 15),
+        ("x" * 900, "x" * 448 + "y" * 452),
+        ("\n".join(lines), "\n".join([*lines[90:], "new line", *lines[:60], *lines[:9]])),
+        ("one two", "three"),
+        ("", "three"),
+    ]
+    tree = {name: text_tree.text_tree(F.col(name)) for name in "ab"}
+    got = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i int, a string, b string").select(
+        "i", text_tree.likeness(tree["a"], tree["b"]).alias("near")).collect()
+    for i, near in got:
+        a, b = map(words, pairs[i])
+        length = lambda counts: sum(len(w) * n for w, n in counts.items())
+        assert near == pytest.approx(length(a & b) / max(length(a), length(b)))
+        assert near > 0.45 or i > 3
