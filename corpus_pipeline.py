@@ -15,6 +15,9 @@ from mention_signals.llm.sampling import fold
 from mention_signals.sources.sinks import new_run_dir
 from mention_signals.sources.tables import table_path
 
+#: Texts less familiar than this are in no known language.
+MIN_FAMILIAR = 0.5
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
@@ -26,11 +29,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents written in the languages that the corpus names, mixed ones included.
 
-    Texts without letters go, as do texts in which no language has a mean chance of 0.3.
+    Texts without letters go, as do texts whose words are not built like those of any of these
+    languages: other languages and gibberish.
     """
     field = language_id.train(docs.where(fold("doc_id", 4) != 2))
     found = language_id.identify_language(docs, field)
-    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= 0.3)).select(*docs.columns)
+    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("familiar") >= MIN_FAMILIAR)).select(*docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -32,14 +32,28 @@ def word_features(word: str, lexicon: dict[str, int]) -> list[int]:
     return [crc32(name.encode()) % FEATURES for name in names]
 
 
+def letter_triples(word: str) -> list[str]:
+    marked = f"^{word}$"
+    return [marked[i:i + 3] for i in range(len(marked) - 2)]
+
+
 @dataclass
 class Field:
-    """Learned weights: features by language, and language by following language."""
+    """Learned weights: features by language, and language by following language.
+
+    `triples` holds the letter triples that the training words have more than once.
+    """
 
     languages: list[str]
     lexicon: dict[str, int]
     weights: np.ndarray
     follow: np.ndarray
+    triples: frozenset[str]
+
+    def familiarity(self, word: str) -> float:
+        """0 to 1: how much of the word is built as words of the learned languages are."""
+        own = letter_triples(word)
+        return (sum(t in self.triples for t in own) / len(own)) ** 3
 
 
 def posteriors(emit: np.ndarray, real: np.ndarray, follow: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,9 +90,10 @@ class Labeller:
 
     def forget(self) -> None:
         self.index, self.emit = WordIndex(), np.empty((0, len(self.field.languages)), np.float32)
+        self.familiar = np.empty(0)
 
-    def label(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Label chances of every word, end to end, and each text's number of words."""
+    def label(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Label chances and familiarity of every word, end to end, and each text's number of words."""
         if len(self.index) > REMEMBERED_WORDS:
             self.forget()
         known = len(self.index)
@@ -90,6 +105,7 @@ class Labeller:
             scores = np.add.reduceat(self.field.weights[flat], np.cumsum(sizes) - sizes)
             scores -= scores.max(axis=1, keepdims=True)
             self.emit = np.concatenate([self.emit, np.exp(np.maximum(scores, -30)).astype(np.float32)])
+            self.familiar = np.append(self.familiar, [self.field.familiarity(w) for w in self.index.since(known)])
         chains = -(-lengths // CHAIN)
         place = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         chain = np.repeat(np.cumsum(chains) - chains, lengths) + place // CHAIN
@@ -97,7 +113,7 @@ class Labeller:
         real = np.zeros(emit.shape[:2], bool)
         emit[place % CHAIN, chain], real[place % CHAIN, chain] = self.emit[codes], True
         share, _ = posteriors(emit, real, np.exp(self.field.follow).astype(np.float32))
-        return share[place % CHAIN, chain], lengths
+        return share[place % CHAIN, chain], self.familiar[codes], lengths
 
 
 def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", per_language: int = 2_000,
@@ -121,7 +137,7 @@ def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", per_l
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     sizes = dict(labelled.groupBy(lang_col).count().collect())
     if not sizes:
-        return Field([], {}, np.zeros((FEATURES, 0), np.float32), np.zeros((0, 0)))
+        return Field([], {}, np.zeros((FEATURES, 0), np.float32), np.zeros((0, 0)), frozenset())
     # Enough documents of each language for its runs, whatever the table's size.
     wanted = {lang: max(1, n // (2 * per_language)) for lang, n in sizes.items()}
     share = F.create_map(*[F.lit(x) for pair in wanted.items() for x in pair])
@@ -140,11 +156,16 @@ def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", per_l
     for (word, lang), n in counts.items():
         if n > 1:
             lexicon[word] = lexicon.get(word, 0) | 1 << number[lang]
-    return _fit(languages, lexicon, [(number[r.lang], r.words) for r in sample], run_words, steps)
+    triples: Counter[str] = Counter()
+    for (word, _), n in counts.items():
+        for triple in letter_triples(word):
+            triples[triple] += n
+    weights, follow = _fit(languages, lexicon, [(number[r.lang], r.words) for r in sample], run_words, steps)
+    return Field(languages, lexicon, weights, follow, frozenset(t for t, n in triples.items() if n > 1))
 
 
 def _fit(languages: list[str], lexicon: dict[str, int], runs: list[tuple[int, list[str]]],
-         run_words: int, steps: int) -> Field:
+         run_words: int, steps: int) -> tuple[np.ndarray, np.ndarray]:
     """Climb the chains' log-likelihood with per-weight step sizes."""
     joined = 4
     index = WordIndex()
@@ -187,18 +208,20 @@ def _fit(languages: list[str], lexicon: dict[str, int], runs: list[tuple[int, li
         moved_follow += slope_follow ** 2
         weights += 0.2 * slope / np.sqrt(moved)
         follow += 0.2 * slope_follow / np.sqrt(moved_follow)
-    return Field(languages, lexicon, weights.astype(np.float32), follow)
+    return weights.astype(np.float32), follow
 
 
 def identify_language(docs: DataFrame, field: Field, text_col: str = "text") -> DataFrame:
-    """All columns of `docs` with `lang_pred`, its `score` (0 to 1) and `lang_shares`.
+    """All columns of `docs` with `lang_pred`, its `score` (0 to 1), `lang_shares` and `familiar`.
 
     A text's language is the one with the largest mean chance over its words; the score is
     that mean. `lang_shares` maps every learned language to its mean chance, which shows
-    mixed texts. A text that is null or has no letters is `und` with score 0. Columns of
-    those names are replaced.
+    mixed texts. Those chances only compare the learned languages with each other; `familiar`
+    (0 to 1) says how much the text's words are built like theirs at all, and is low for
+    other languages and for gibberish. A text that is null or has no letters is `und` with score 0.
+    Columns of those names are replaced.
     """
-    new = ("lang_pred", "score", "lang_shares")
+    new = ("lang_pred", "score", "lang_shares", "familiar")
     kept = [c for c in docs.columns if c not in new]
     kinds = ", ".join(f"`{name}` {kind}" for name, kind in docs.select(*kept).dtypes)
     languages = field.languages
@@ -209,18 +232,20 @@ def identify_language(docs: DataFrame, field: Field, text_col: str = "text") ->
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 means = np.zeros((part.num_rows, max(1, len(languages))))
-                found = np.zeros(part.num_rows, bool)
+                found, familiar = np.zeros(part.num_rows, bool), np.zeros(part.num_rows)
                 if languages:
-                    share, lengths = labeller.label(part.column(text_col).to_pylist())
+                    share, known, lengths = labeller.label(part.column(text_col).to_pylist())
                     found = lengths > 0
                     sums = np.stack([sums_by_document(s, lengths) for s in share.T.astype(float)], 1)
                     means = np.clip(sums / np.maximum(lengths, 1)[:, None], 0, 1)
+                    familiar = sums_by_document(known, lengths) / np.maximum(lengths, 1)
                 best = means.argmax(axis=1)
                 names = [languages[b] if ok else UNKNOWN for b, ok in zip(best, found)]
                 shares = [list(zip(languages, row)) if ok else [] for row, ok in zip(means.tolist(), found)]
                 yield part.append_column("lang_pred", pa.array(names, pa.string())).append_column(
                     "score", pa.array(means.max(axis=1))).append_column(
-                    "lang_shares", pa.array(shares, pa.map_(pa.string(), pa.float64())))
+                    "lang_shares", pa.array(shares, pa.map_(pa.string(), pa.float64()))).append_column(
+                    "familiar", pa.array(familiar))
 
     return docs.select(*kept).mapInArrow(
-        per_batch, f"{kinds}, lang_pred string, score double, lang_shares map<string, double>")
+        per_batch, f"{kinds}, lang_pred string, score double, lang_shares map<string, double>, familiar double")

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from mention_signals.llm import hidden_markov, jobs, language_id, nearest, toxicity
 
 
@@ -106,6 +107,23 @@ def test_texts_without_letters_and_mixed_texts(spark):
         "lang_pred = 'und'").count() == len(asked)
 
 
+def test_corpus_keeps_texts_in_its_languages_only(spark, sf_mid):
+    docs = spark.read.parquet(os.path.join(sf_mid, "documents.parquet")).select("doc_id", "text", "lang")
+    written = docs.where(F.col("text").rlike(r"\p{L}"))
+    (one, two) = [written.where((F.col("lang") == x) & (F.length("text") > 300)).first().text[:300] for x in ("en", "de")]
+    # Made-up texts: other languages and gibberish, then a mixed one and a very short one.
+    foreign = ["Kot siedzi na dachu i patrzy na ulicę, a pies śpi w ogrodzie pod starym drzewem",
+               "Привет мир, как дела сегодня", "A macska a tetőn ül és az utcát nézi, a kutya pedig alszik",
+               "De kat zit op het dak en kijkt naar de straat terwijl de hond slaapt",
+               "xqzv bnrtk wplk zzgh qwrt plmk", "猫坐在屋顶上看着街道"]
+    added = [(-i, text, None) for i, text in enumerate([*foreign, f"{one} {two}", one.split()[0]], 1)]
+    kept = corpus_pipeline.keep_known_languages(
+        spark, docs.unionByName(spark.createDataFrame(added, docs.schema)), sf_mid)
+    ids = {r.doc_id for r in kept.select("doc_id").collect()}
+    assert {i for i in ids if i < 0} == {-7, -8}
+    assert {r.doc_id for r in written.select("doc_id").collect()} <= ids
+
+
 def test_label_chances_equal_summing_over_all_labellings():
     random = np.random.default_rng(2)
     emit, follow = random.uniform(0.1, 1, (4, 1, 3)), random.uniform(0.1, 1, (3, 3))
