@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +14,17 @@ from mention_signals.llm import (
     line_dedup,
     nearest,
     packing,
+    phrases,
     piece_encoding,
+    quality,
     simhash,
     text_tree,
     token_counts,
     toxicity,
+    vector_codes,
 )
 from mention_signals.llm.sampling import fold
+from mention_signals.sources.sinks import work_dir
 from mention_signals.sources.tables import table_path
 
 WORD_BPE, PIECES = "word_bpe_49k.json", "piece_bpe_32k.model"
@@ -101,3 +106,30 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's fingerprint, that of an edited copy, and how alike they are."""
     return text_tree.compare_with_edits(_table(spark, base_dir, "documents"))
+
+
+def compressed_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each embedding as a code of 16 bytes, with the error of the code and of its whole label."""
+    vectors = _table(spark, base_dir, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = vector_codes.learn_codebooks(vectors)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    work_dir(spark)
+    coded = vector_codes.encode_vectors(vectors, codebooks).checkpoint()
+    labels = coded.groupBy(F.col("label").alias("of_label")).agg(F.try_sum("error").alias("label_error"))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def language_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words hold together best."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text", "lang")
+    return phrases.collocations(phrases.frequent_phrases(docs)).withColumnRenamed("group", "lang")
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's chance of being worth keeping, learned from two thirds of the labels."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = fold("doc_id", 3) == 1
+    reader = quality.train(docs, _table(spark, base_dir, "labels").where(~held_out))
+    return quality.score_quality(docs, reader).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mention_signals.llm.sampling import smallest_hash_rows
+from mention_signals.llm.sampling import agreed_labels, smallest_hash_rows
 from mention_signals.llm.words import REMEMBERED_WORDS
 
 SHORTEST, LONGEST = 3, 6
@@ -84,13 +84,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     chance, each worth its ratio where a text holds it. Ids with both labels, or with labels
     other than 0 and 1, are not used. With only one class, every text gets that class's score.
     """
-    sure = (
-        labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("label"))
-        .where(F.col("_id").isNotNull() & F.col("label").isin(0, 1))
-        .groupBy("_id").agg(F.min("label").alias("label"), F.max("label").alias("_high"))
-        .where(F.col("label") == F.col("_high")).drop("_high")
-        .join(docs.select(F.col(id_col).alias("_id")), "_id", "left_semi")
-    )
+    sure = agreed_labels(docs, labels, id_col, label_col)
     totals = dict(sure.groupBy("label").count().collect())
     if len(totals) < 2:
         return Classifier({}, 10.0 if 1 in totals else -10.0)
