@@ -78,7 +78,7 @@ def document_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 4096 tokens."""
     return packing.pack_documents(_table(spark, base_dir, "documents"),
-                                  tokenizer_file(WORD_BPE, tokenizer_dir)).drop("token_ids")
+                                  tokenizer_file(WORD_BPE, tokenizer_dir), with_ids=False)
 
 
 def document_pieces(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mention_signals.llm.word_bpe import END_OF_WORD, LAST_LATIN, WordBpe, word_bpe
-from mention_signals.llm.words import REMEMBERED_WORDS, Ragged, WordIndex
+from mention_signals.llm.words import REMEMBERED_WORDS, Ragged, WordIndex, split_words
 
 #: Tokens packed together; bounds a task's memory and leaves under one window in a hundred cut.
 BLOCK_TOKENS = 2_000_000
@@ -28,15 +28,28 @@ class TokenIds:
         vocabulary = bpe.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(END_OF_WORD)]] = True
-        self.forget()
-
-    def forget(self) -> None:
         self.words, self.pieces = WordIndex(), WordIndex()
+        self.uses = np.empty(0, np.int64)  # of each word
         self.rows = np.empty(0, np.int64)  # of each word in word_pieces
         self.word_pieces, self.piece_ids = Ragged(np.int32), Ragged(np.int32)
 
+    def forget_rare_words(self) -> None:
+        """Keep only words seen more than once; half of what fits, and the most used, at most."""
+        kept = np.flatnonzero(self.uses > 1)
+        kept = np.sort(kept[np.argsort(-self.uses[kept], kind="stable")[:REMEMBERED_WORDS // 2]])
+        rows = self.rows[kept]
+        lengths = self.word_pieces.lengths(rows)
+        pieces, codes = np.unique(self.word_pieces.take(rows), return_inverse=True)
+        ids, id_lengths = self.piece_ids.take(pieces), self.piece_ids.lengths(pieces)
+        self.words, self.pieces = self.words.only(kept), self.pieces.only(pieces)
+        # Words that recur have to earn their place again.
+        self.uses, self.rows = np.ones(len(kept), np.int64), np.arange(len(kept))
+        self.word_pieces, self.piece_ids = Ragged(np.int32), Ragged(np.int32)
+        self.word_pieces.extend(codes, lengths)
+        self.piece_ids.extend(ids, id_lengths)
+
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.bpe.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
+        return np.array(self.bpe.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words. Common ones are cut into pieces first, and only new pieces encoded."""
@@ -60,11 +73,13 @@ class TokenIds:
     def encode(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's number of ids."""
         if len(self.words) > REMEMBERED_WORDS:
-            self.forget()
+            self.forget_rare_words()
         known = len(self.words)
-        codes, words = self.words.codes([self.bpe.words(t) for t in texts])
+        found, codes, words = split_words([self.bpe.lower(t) for t in texts])
+        codes = self.words.codes([found.cast(pa.large_binary()).to_pylist()])[0][codes]
         if len(self.words) > known:
             self._learn(b"\n".join(self.words.since(known)).decode().split("\n"))
+        self.uses = np.bincount(codes, minlength=len(self.words)) + np.pad(self.uses, (0, len(self.words) - known))
         codes = self.rows[codes]
         pieces = self.word_pieces.take(codes)
         ids = self.piece_ids.take(pieces)
@@ -165,13 +180,13 @@ def place(lengths: np.ndarray, size: int) -> list[tuple[int, int, int, int, int]
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2, window: int = 4096,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", with_ids: bool = True) -> DataFrame:
     """Cut documents into pieces and pack them into sequences of at most `window` tokens.
 
     A document is its text's ids and `end_id`; a null text has only `end_id`. `window` is a
     power of two. Returns one row per piece: the id, `start` (ids of the document before it),
     `length`, `ids_crc32` (of the ids as little-endian 32-bit numbers), `doc_tokens`,
-    `sequence_id`, `offset` in that sequence, and `token_ids`.
+    `sequence_id`, `offset` in that sequence, and `token_ids` unless `with_ids` is off.
 
     Each task packs the documents it reads, in blocks, so nothing is shuffled. Sequence ids
     are unique and depend only on how the input is divided among tasks, so a repeated task
@@ -179,6 +194,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2, window
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "token_ids"]
+    names = names if with_ids else names[:-1]
 
     def block(keys: pa.Array, ids: np.ndarray, lengths: np.ndarray, first: int) -> pa.RecordBatch:
         document, start, length, sequence, offset = np.array(
@@ -186,13 +202,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2, window
         begin = (np.cumsum(lengths) - lengths)[document] + start
         raw = memoryview(ids.astype("<u4").tobytes())
         sums = [zlib.crc32(raw[4 * b:4 * (b + n)]) for b, n in zip(begin.tolist(), length.tolist())]
-        shift = np.cumsum(length) - length
-        order = np.repeat(begin - shift, length) + np.arange(int(length.sum()))
-        pieces = pa.ListArray.from_arrays(
-            pa.array(np.append(shift, length.sum()), pa.int32()), pa.array(ids[order], pa.int32()))
-        return pa.RecordBatch.from_arrays(
-            [keys.take(pa.array(document)), *map(pa.array, (start, length, np.array(sums, np.int64),
-             lengths[document], first + sequence, offset)), pieces], names)
+        columns = [keys.take(pa.array(document)), *map(pa.array, (
+            start, length, np.array(sums, np.int64), lengths[document], first + sequence, offset))]
+        if with_ids:
+            shift = np.cumsum(length) - length
+            order = np.repeat(begin - shift, length) + np.arange(int(length.sum()))
+            columns.append(pa.ListArray.from_arrays(
+                pa.array(np.append(shift, length.sum()), pa.int32()), pa.array(ids[order], pa.int32())))
+        return pa.RecordBatch.from_arrays(columns, names)
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 40
@@ -217,4 +234,4 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2, window
 
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary")).mapInArrow(
         per_task, f"id {id_type}, start long, length long, ids_crc32 long, doc_tokens long, "
-                  "sequence_id long, offset long, token_ids array<int>").withColumnRenamed("id", id_col)
+                  "sequence_id long, offset long" + ", token_ids array<int>" * with_ids).withColumnRenamed("id", id_col)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from mention_signals.llm.sampling import first_rows
+from mention_signals.llm.words import split_words
 from mention_signals.sources.sinks import work_dir
 
 #: Signs and line ends that no phrase crosses, all turned into line feeds.
@@ -46,15 +47,6 @@ def _holds(table: np.ndarray | None, hashes: np.ndarray) -> np.ndarray:
     return (table[places >> 3] >> (places & 7) & 1).astype(bool)
 
 
-def _words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Distinct words, the number of each word in turn, and the number of words of each piece."""
-    pieces = pa.array(b"\n".join(texts).lower().translate(PIECE_ENDS).split(b"\n"), pa.binary()).cast(pa.large_string())
-    pieces = pc.ascii_trim_whitespace(pieces)
-    split = pc.ascii_split_whitespace(pieces.filter(pc.greater(pc.binary_length(pieces), 0)))
-    words = split.flatten().dictionary_encode()
-    return words.dictionary, words.indices.to_numpy().astype(np.int64), split.value_lengths().to_numpy()
-
-
 def _distinct(codes: np.ndarray, at: np.ndarray, size: int, word_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Where one copy of each distinct phrase of `size` words starts, and how many there are."""
     keys, used = codes[at], word_bits
@@ -75,7 +67,7 @@ def distinct_phrases(texts: list[bytes], seed: int, longest: int, proposed: np.n
     These are the phrases whose shorter parts are all `proposed`, without those for which that
     already held with the table `counted`. Yields the phrases, how often each occurs, and hashes.
     """
-    words, codes, lengths = _words(texts)
+    words, codes, lengths = split_words(b"\n".join(texts).lower().translate(PIECE_ENDS).split(b"\n"))
     own = np.fromiter((xxh3_64_intdigest(w, seed) for w in words.to_pylist()), np.uint64, len(words))[codes]
     left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(codes))
     hashes = np.zeros(len(codes), np.uint64)

@@ -43,11 +43,13 @@ class WordBpe:
         self.ranks = {tuple(m if isinstance(m, list) else m.split(" ")): rank
                       for rank, m in enumerate(rules["model"]["merges"])}
 
+    def lower(self, text: bytes | None) -> bytes:
+        """The text with A-Z in lower case, unless a special string may occur."""
+        return text and (text if b"<|" in text else text.lower()) or b""
+
     def words(self, text: bytes | None) -> list[bytes]:
-        """Words between ASCII white space; A-Z in lower case, unless a special string occurs."""
-        if not text:
-            return []
-        return (text if b"<|" in text else text.lower()).split()
+        """Words between ASCII white space, in lower case as by `lower`."""
+        return self.lower(text).split()
 
     def pieces(self, word: str) -> list[str]:
         """The runs of byte letters that merges stay inside; special strings are left out."""

@@ -6,6 +6,8 @@ from collections.abc import Iterable, Iterator
 from itertools import chain, islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Distinct words a task remembers before it starts afresh; bounds its memory, not its input.
 REMEMBERED_WORDS = 400_000
@@ -25,6 +27,11 @@ class WordIndex(dict):
                            np.int32, int(lengths.sum()))
         return flat, lengths
 
+    def only(self, numbers: np.ndarray) -> WordIndex:
+        """A new index of the words with these numbers, numbered afresh in that order."""
+        words = np.fromiter(self, object, len(self))[numbers]
+        return WordIndex(zip(words.tolist(), range(len(words))))
+
     def since(self, known: int) -> Iterator:
         """Words added after the first `known` ones."""
         return islice(self, known, None)
@@ -52,6 +59,17 @@ class Ragged:
                            + np.arange(int(lengths.sum()))]
 
 
+def split_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Distinct words between ASCII white space, the number of each word in turn, and words per text."""
+    column = pc.ascii_trim_whitespace(pa.array(texts, pa.large_binary()).cast(pa.large_string()))
+    full = pc.greater(pc.binary_length(column), 0)
+    split = pc.ascii_split_whitespace(column.filter(full))
+    lengths = np.zeros(len(texts), np.int64)
+    lengths[full.to_numpy(zero_copy_only=False)] = split.value_lengths().to_numpy()
+    words = split.flatten().dictionary_encode()
+    return words.dictionary, words.indices.to_numpy().astype(np.int64), lengths
+
+
 def sums_by_document(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Sum the values of each document; documents without any get 0."""
     totals = np.concatenate([[0], np.cumsum(values)])

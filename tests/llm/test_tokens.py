@@ -50,6 +50,15 @@ def test_counts_equal_the_library(docs, word_bpe_path):
         assert row.over_limit == (row.n_tokens > 2048)
 
 
+def test_ids_survive_forgetting_words(word_bpe_path, monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 12)
+    encoder, ids = packing.TokenIds(packing.word_bpe(word_bpe_path)), library_ids(word_bpe_path)
+    for text in TEXTS + TEXTS[::-1] + ["the cat's cat sat", "sat the cat's", "new words, the cat's"]:
+        found, lengths = encoder.encode([text and text.encode(), b"the cat's", None])
+        assert found.tolist() == ids(text) + ids("the cat's") and lengths[0] == len(ids(text))
+        assert len(encoder.words) < 9100
+
+
 def test_counts_survive_forgetting_words(word_bpe_path, monkeypatch):
     monkeypatch.setattr(token_counts, "REMEMBERED_WORDS", 3)
     counter = token_counts.TokenCounter(token_counts.word_bpe(word_bpe_path))
