@@ -1,10 +1,10 @@
 """Phrases whose words keep company: exact counts of frequent phrases, and how firmly they hold.
 
 A phrase can only be frequent if its shorter parts are. Counting a sample of the texts first
-proposes the phrases that are likely to be frequent. One pass over all texts then counts those
-and, as a border, every other phrase whose shorter parts are all proposed. If a border phrase
-turns out to be frequent, longer phrases around it may have been missed: it joins the proposed
-ones and another pass counts what this adds to the border, until nothing new is frequent.
+proposes the phrases that are likely to be frequent. A pass over all texts then counts those and,
+as a border, every other phrase whose shorter parts are all proposed. A last pass writes out the
+frequent ones. Where a border phrase turned out to be frequent, longer phrases around it were
+missed; that pass counts them too, growing them word by word until nothing is left to add.
 """
 
 from __future__ import annotations
@@ -31,10 +31,6 @@ BLOCK_BYTES = 8 << 20
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _places(hashes: np.ndarray, table_bits: int) -> np.ndarray:
-    return (hashes >> np.uint64(64 - table_bits)).astype(np.int64)
-
-
 def _holds(table: np.ndarray | None, hashes: np.ndarray) -> np.ndarray:
     """Whether each phrase is proposed; all are without a table.
 
@@ -43,45 +39,46 @@ def _holds(table: np.ndarray | None, hashes: np.ndarray) -> np.ndarray:
     """
     if table is None:
         return np.ones(len(hashes), bool)
-    places = _places(hashes, len(table).bit_length() + 2)
+    places = (hashes >> np.uint64(62 - len(table).bit_length())).astype(np.int64)
     return (table[places >> 3] >> (places & 7) & 1).astype(bool)
 
 
-def _distinct(codes: np.ndarray, at: np.ndarray, size: int, word_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where one copy of each distinct phrase of `size` words starts, and how many there are."""
-    keys, used = codes[at], word_bits
-    for i in range(1, size):
-        if used + word_bits > 63:
-            keys, used = pd.factorize(keys)[0].astype(np.int64), len(at).bit_length()
-        keys, used = keys << word_bits | codes[at + i], used + word_bits
-    numbers, found = pd.factorize(keys)
-    starts = np.empty(len(found), np.int64)
-    starts[numbers] = at
-    return starts, np.bincount(numbers, minlength=len(found))
-
-
-def distinct_phrases(texts: list[bytes], seed: int, longest: int, proposed: np.ndarray | None = None,
-                     counted: np.ndarray | None = None) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """Phrases to count in some texts, for one length after the other.
-
-    These are the phrases whose shorter parts are all `proposed`, without those for which that
-    already held with the table `counted`. Yields the phrases, how often each occurs, and hashes.
-    """
-    words, codes, lengths = split_words(b"\n".join(texts).lower().translate(PIECE_ENDS).split(b"\n"))
-    own = np.fromiter((xxh3_64_intdigest(w, seed) for w in words.to_pylist()), np.uint64, len(words))[codes]
-    left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(codes))
-    hashes = np.zeros(len(codes), np.uint64)
-    inside, before = np.ones(len(codes) + 1, bool), np.full(len(codes) + 1, counted is not None)
-    for size in range(1, longest + 1):
-        at = np.flatnonzero(inside[:-1] & inside[1:] & (left >= size))
-        hashes[at] = (hashes[at] ^ hashes[at] >> np.uint64(31)) * SPREAD + own[at + size - 1]
-        old = before[at] & before[at + 1]
-        starts, counts = _distinct(codes, at[~old], size, len(words).bit_length())
-        parts = [words.take(pa.array(codes[starts + i])) for i in range(size)]
-        yield pc.binary_join_element_wise(*parts, pa.scalar(" ", words.type)) if size > 1 else parts[0], counts, hashes[starts]
-        inside, before = np.zeros_like(inside), np.zeros_like(before)
-        inside[at] = _holds(proposed, hashes[at])
-        before[at] = old & _holds(counted, hashes[at])
+class Runs:
+    """The runs of words in some texts, grown by one word at a time."""
+
+    def __init__(self, texts: list[bytes], seed: int):
+        self.words, self.codes, lengths = split_words(
+            b"\n".join(texts).lower().translate(PIECE_ENDS).split(b"\n"))
+        words = self.words.to_pylist()
+        self.own = np.fromiter((xxh3_64_intdigest(w, seed) for w in words), np.uint64, len(words))[self.codes]
+        self.left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(self.codes))
+        self.hashes = np.zeros(len(self.codes), np.uint64)
+
+    def grow(self, size: int, inside: np.ndarray) -> np.ndarray:
+        """Where runs of `size` words start whose first and last part are both `inside`."""
+        at = np.flatnonzero(inside[:-1] & inside[1:] & (self.left >= size))
+        self.hashes[at] = (self.hashes[at] ^ self.hashes[at] >> np.uint64(31)) * SPREAD + self.own[at + size - 1]
+        return at
+
+    def mark(self, at: np.ndarray | slice, values: np.ndarray | bool) -> np.ndarray:
+        marks = np.zeros(len(self.codes) + 1, bool)
+        marks[at] = values
+        return marks
+
+    def phrases(self, at: np.ndarray, size: int) -> tuple[pa.Array, np.ndarray]:
+        """The distinct phrases of `size` words that start there, and how often each does."""
+        word_bits = len(self.words).bit_length()
+        keys, used = self.codes[at], word_bits
+        for i in range(1, size):
+            if used + word_bits > 63:
+                keys, used = pd.factorize(keys)[0].astype(np.int64), len(at).bit_length()
+            keys, used = keys << word_bits | self.codes[at + i], used + word_bits
+        numbers, found = pd.factorize(keys)
+        starts = np.empty(len(found), np.int64)
+        starts[numbers] = at
+        parts = [self.words.take(pa.array(self.codes[starts + i])) for i in range(size)]
+        return (pc.binary_join_element_wise(*parts, pa.scalar(" ", self.words.type)) if size > 1 else parts[0],
+                np.bincount(numbers, minlength=len(found)))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
@@ -103,34 +100,51 @@ def _seed(group: str) -> int:
     return xxh3_64_intdigest(group.encode())
 
 
-def _sample_counts(longest: int):
+def _hash_counts(longest: int, proposed=None):
+    """Counts, by hash, of the phrases whose shorter parts are all proposed."""
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group, texts in _blocks(batches):
-            for _, counts, hashes in distinct_phrases(texts, _seed(group), longest):
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], ["hash", "n"])
+            runs = Runs(texts, _seed(group))
+            inside = runs.mark(slice(None), True)
+            for size in range(1, longest + 1):
+                at = runs.grow(size, inside)
+                numbers, hashes = pd.factorize(runs.hashes[at])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes.view(np.int64)), pa.array(np.bincount(numbers, minlength=len(hashes)))], ["hash", "n"])
+                inside = runs.mark(at, _holds(proposed and proposed.value, runs.hashes[at]))
     return per_task
 
 
-def _border_counts(longest: int, table_bits: int, proposed, counted):
+def _phrase_counts(longest: int, proposed, frequent):
+    """Counts of the frequent phrases, and of those that were not counted before.
+
+    The latter have parts that are frequent without having been proposed, or parts that were
+    not counted before either.
+    """
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group, texts in _blocks(batches):
-            sizes = distinct_phrases(texts, _seed(group), longest, proposed.value, counted and counted.value)
-            for size, (phrases, counts, hashes) in enumerate(sizes, 1):
-                missing = np.where(_holds(proposed.value, hashes) | (size == longest), -1, _places(hashes, table_bits))
-                if size == 1 and not counted:  # the group's number of words
-                    phrases = pa.concat_arrays([phrases, pa.array([""], phrases.type)])
-                    counts, missing = np.append(counts, counts.sum()), np.append(missing, -1)
+            runs = Runs(texts, _seed(group))
+            inside = before = runs.mark(slice(None), True)
+            found = [(pa.array([""], runs.words.type), np.array([len(runs.codes)]))]
+            for size in range(1, longest + 1):
+                at = runs.grow(size, inside)
+                counted = before[at] & before[at + 1]
+                wanted = ~counted | _holds(frequent.value, runs.hashes[at])
+                found.append(runs.phrases(at[wanted], size))
+                inside = runs.mark(at, wanted)
+                before = runs.mark(at, counted & _holds(proposed.value, runs.hashes[at]))
+            for phrases, counts in found:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([group]).take(pa.array(np.zeros(len(counts), np.int64))), phrases.cast(pa.string()),
-                     pa.array(counts), pa.array(missing)], ["group", "phrase", "n", "missing"])
+                     pa.array(counts)], ["group", "phrase", "n"])
     return per_task
 
 
-def _table(places: DataFrame, table_bits: int) -> np.ndarray:
-    """2 ** `table_bits` bits, set at the numbers in column `place`. Spark makes them in pieces of 4 KB."""
+def _table(hashes: DataFrame, table_bits: int) -> np.ndarray:
+    """2 ** `table_bits` bits, set where the column `hash` leads. Spark makes them in pieces of 4 KB."""
     table = np.zeros(1 << table_bits - 3, np.uint8)
-    bits = places.select(F.bitmap_bucket_number(F.col("place") + 1).alias("piece"),
-                         F.bitmap_bit_position(F.col("place") + 1).alias("bit"))
+    place = F.shiftrightunsigned("hash", 64 - table_bits) + 1
+    bits = hashes.select(F.bitmap_bucket_number(place).alias("piece"), F.bitmap_bit_position(place).alias("bit"))
     for piece, part in bits.repartition("piece").groupBy("piece").agg(F.bitmap_construct_agg("bit")).collect():
         table[(piece - 1) * len(part):piece * len(part)] = np.frombuffer(part, np.uint8)
     return table
@@ -141,9 +155,9 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30, longest: int = 4, sam
     """How often each phrase of up to `longest` words occurs in each group of texts.
 
     Returns `group`, `phrase` and `n` for every phrase found at least `min_count` times, and each
-    group's number of words under the empty phrase. Counts are exact; the sample (one text in
-    `sample_every`) only decides how many passes are needed, `longest` at most. Proposed phrases are
-    kept as 2 ** `table_bits` bits, whatever the size of the input.
+    group's number of words under the empty phrase. Counts are exact: the sample (one text in
+    `sample_every`) only decides in which pass a phrase is counted. Proposed and frequent phrases are
+    kept as 2 ** `table_bits` bits each, whatever the size of the input.
 
     Letters A-Z count as lower case. Words stand between spaces and tabs, and phrases end at
     `.,;:!?` and line ends. Null and empty texts hold no words, a null group is `und`, and
@@ -154,21 +168,14 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30, longest: int = 4, sam
     texts = docs.select(F.coalesce(F.col(group_col).cast("string"), F.lit("und")).alias("group"),
                         F.col(text_col).cast("binary").alias("text"))
     sample = texts.where(F.pmod(F.xxhash64(F.col(id_col), F.col(text_col)), F.lit(sample_every)) == 0)
-    likely = sample.mapInArrow(_sample_counts(longest), "hash long, n long").groupBy("hash").agg(
-        F.sum("n").alias("n")).where(F.col("n") >= max(2, round(min_count / sample_every / 2)))
-    proposed = _table(likely.select(F.shiftrightunsigned("hash", 64 - table_bits).alias("place")), table_bits)
-    found = counted = None
-    while True:
-        shared = context.broadcast(proposed)
-        counts = texts.mapInArrow(
-            _border_counts(longest, table_bits, shared, counted), "group string, phrase string, n long, missing long").groupBy(
-            "group", "phrase").agg(F.sum("n").alias("n"), F.max("missing").alias("missing")).where(
-            (F.col("n") >= min_count) | (F.col("phrase") == "")).checkpoint()
-        found = counts if found is None else found.union(counts)
-        missed = _table(counts.where("missing >= 0").select(F.col("missing").alias("place")), table_bits)
-        if not missed.any():
-            return found.drop("missing")
-        counted, proposed = shared, proposed | missed
+    counted = lambda rows, at_least, *known: _table(
+        rows.mapInArrow(_hash_counts(longest, *known), "hash long, n long").groupBy("hash").agg(
+            F.sum("n").alias("n")).where(F.col("n") >= at_least), table_bits)
+    proposed = context.broadcast(counted(sample, max(2, round(min_count / sample_every))))
+    frequent = context.broadcast(counted(texts, min_count, proposed))
+    return texts.mapInArrow(_phrase_counts(longest, proposed, frequent), "group string, phrase string, n long").groupBy(
+        "group", "phrase").agg(F.sum("n").alias("n")).where(
+        (F.col("n") >= min_count) | (F.col("phrase") == "")).checkpoint()
 
 
 def collocations(counts: DataFrame, covered_pct: int = 80, first: int = 2000) -> DataFrame:
