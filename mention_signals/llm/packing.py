@@ -9,6 +9,8 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from mention_signals.llm.word_bpe import END_OF_WORD, LAST_LATIN, WordBpe, word_bpe
 from mention_signals.llm.words import REMEMBERED_WORDS, Ragged, WordIndex, split_words
 
+beyond_latin = regex.compile(f"[^\0-{LAST_LATIN}]").search
 #: Tokens packed together; bounds a task's memory and leaves under one window in a hundred cut.
 BLOCK_TOKENS = 2_000_000
 
@@ -53,15 +56,19 @@ class TokenIds:
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words. Common ones are cut into pieces first, and only new pieces encoded."""
-        rare = np.fromiter(("<|" in w or max(w) > LAST_LATIN for w in words), bool, len(words))
+        unusual = "<|" in (text := "\n".join(words)) or beyond_latin(text)
+        rare = np.fromiter((bool(unusual) and ("<|" in w or max(w) > LAST_LATIN) for w in words), bool, len(words))
         order = np.argsort(rare, kind="stable")
         self.rows = np.append(self.rows, len(self.rows) + np.argsort(order))
-        common = [words[i] for i in order[:len(words) - rare.sum()]]
+        common = [words[i] for i in order[:len(words) - rare.sum()]] if unusual else words
         known = len(self.pieces)
-        lines = np.fromiter(map(len, found := [self.bpe.pieces_of(line) for line in
-                                               "\n".join(common).lower().split("\n")] if common else []), np.int64)
-        codes, _ = self.pieces.codes(found)
-        self.word_pieces.extend(codes, lines)
+        if common:
+            found = pa.array(self.bpe.pieces_of_lines("\n".join(common).lower() + "\n"), pa.large_string()).dictionary_encode()
+            codes, ends = found.indices.to_numpy(), pc.index(found.dictionary, "\n").as_py()
+            inner = codes != ends
+            numbers = np.fromiter((0 if piece == "\n" else self.pieces[piece] for piece in found.dictionary.to_pylist()),
+                                  np.int32, len(found.dictionary))
+            self.word_pieces.extend(numbers[codes[inner]], np.diff(np.flatnonzero(~inner), prepend=-1) - 1)
         if len(self.pieces) > known:
             ids = self._ids(" ".join(self.pieces.since(known)))
             self.piece_ids.extend(ids, np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1))

@@ -36,7 +36,10 @@ class WordBpe:
         with open(path, encoding="utf-8") as f:
             rules = json.load(f)
         pattern = rules["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        #: Cuts a word in lower case into the runs that merges stay inside.
         self.pieces_of = regex.compile(pattern).findall
+        #: As above for words on lines of their own, with the line feeds as pieces.
+        self.pieces_of_lines = regex.compile(pattern + r"|\n").findall
         self.specials = {t["content"]: t["id"] for t in rules["added_tokens"]}
         self.split_specials = regex.compile(
             "(" + "|".join(map(regex.escape, self.specials)) + ")").split
