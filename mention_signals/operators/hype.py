@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mention_signals.config import SPIKE_MENTIONS
 from mention_signals.functions import parse_ticker_array, round_half_away, utc_date
-from mention_signals.operators.posts import MENTION_SOURCE_COLUMNS, latest_per_post
+from mention_signals.operators.posts import AUTHOR_SOURCE_COLUMNS, latest_per_post
 from mention_signals.operators.reports import numbered_in_order
 
 MOVE_PCT = 5.0
@@ -21,7 +21,7 @@ PLAIN_WORD = r"(?<![\p{L}$])\p{L}+"
 def titled_posts(raw: DataFrame) -> DataFrame:
     """Staged posts with their title, UTC date and distinct stored tickers."""
     tickers = F.filter(parse_ticker_array(F.col("tickers_mentioned")), lambda t: t.isNotNull())
-    return latest_per_post(raw, (*MENTION_SOURCE_COLUMNS, "title")).select(
+    return latest_per_post(raw, (*AUTHOR_SOURCE_COLUMNS, "title")).select(
         "post_id",
         "title",
         utc_date(F.col("created_utc")).alias("post_date"),

@@ -47,17 +47,21 @@ MENTION_SOURCE_COLUMNS = (
     "ingested_at",
 )
 
+# The same with who wrote a post and where.
+AUTHOR_SOURCE_COLUMNS = MENTION_SOURCE_COLUMNS + ("author", "community")
 
-# Columns compared, in order, to pick the version of a post to keep.
+
+# Columns compared, in order, to pick the version of a post to keep. Long texts come last, so
+# a job that does without them need not carry them through the shuffle.
 VERSION_ORDER = (
     "ingested_at",
     "score",
     "num_comments",
     "tickers_mentioned",
     "created_utc",
-    "title",
     "author",
     "community",
+    "title",
     "body",
 )
 
@@ -76,9 +80,9 @@ def latest_version_order(columns: tuple[str, ...] = RAW_POST_COLUMNS) -> list[Co
 
     The latest load wins (a NULL load time counts as latest), then the higher
     score (NULL lowest). Remaining ties are broken by the other columns, largest
-    first and NULL lowest, those the mention counts depend on first, so a choice
-    made on `MENTION_SOURCE_COLUMNS` alone always yields the same mentions as the
-    full order. Among rows with a load time the winner is simply the maximum of
+    first and NULL lowest, those the mention counts depend on first, then author and
+    community. So a choice made on `MENTION_SOURCE_COLUMNS` or `AUTHOR_SOURCE_COLUMNS`
+    alone always agrees with the full order on these columns. Among rows with a load time the winner is simply the maximum of
     `version_key()`, which is how streams keep it in their state.
     """
     first = [F.col("ingested_at").desc_nulls_first()]
@@ -126,16 +130,10 @@ def stage_posts(raw: DataFrame) -> DataFrame:
     return add_post_fields(latest_per_post(raw))
 
 
-def stage_posts_for_mentions(raw: DataFrame) -> DataFrame:
-    """The staged fields mention counting needs, deduplicated on narrow columns only.
-
-    Gives exactly the mentions of `stage_posts`, while titles, authors and bodies
-    never cross the post_id shuffle.
-    """
-    latest = latest_per_post(raw, MENTION_SOURCE_COLUMNS)
+def _mention_fields(latest: DataFrame) -> DataFrame:
     post_date = utc_date(F.col("created_utc"))
     return latest.select(
-        *MENTION_SOURCE_COLUMNS,
+        *latest.columns,
         post_date.alias("post_date"),
         F.trunc(post_date, "month").alias("post_month"),
         F.year(post_date).cast("long").alias("post_year"),
@@ -146,6 +144,24 @@ def stage_posts_for_mentions(raw: DataFrame) -> DataFrame:
     )
 
 
+def stage_posts_for_mentions(raw: DataFrame) -> DataFrame:
+    """The staged fields mention counting needs, deduplicated on narrow columns only.
+
+    Gives exactly the mentions of `stage_posts`, while titles, authors and bodies
+    never cross the post_id shuffle.
+    """
+    return _mention_fields(latest_per_post(raw, MENTION_SOURCE_COLUMNS))
+
+
+def stage_posts_for_authors(raw: DataFrame) -> DataFrame:
+    """`stage_posts_for_mentions` with community, author and `clean_author`.
+
+    Bodies are not read, and titles only to leave out posts without one.
+    """
+    return _mention_fields(latest_per_post(raw, AUTHOR_SOURCE_COLUMNS)).withColumn(
+        "clean_author", F.when(~F.col("author").isin(*BLOCKED_AUTHORS), F.col("author")))
+
+
 def mention_events(staged: DataFrame) -> DataFrame:
     """One row per element of each post's stored ticker array.
 

@@ -27,10 +27,12 @@ def null_rows(staged_posts: DataFrame, staged_prices: DataFrame) -> DataFrame:
     """One row per (staged row, tested column) where that column is NULL.
 
     Each table is scanned once; the failing column names of a row are collected in
-    an array and exploded.
+    an array and exploded. A tested column may be left out of the staged posts where staging
+    already makes sure of it, as it does of titles.
     """
+    tested = [c for c in POST_NOT_NULL if c in staged_posts.columns]
     posts = staged_posts.select(
-        F.explode(_reasons([(c, F.col(c).isNull()) for c in POST_NOT_NULL])).alias("column_name"),
+        F.explode(_reasons([(c, F.col(c).isNull()) for c in tested])).alias("column_name"),
         F.col("post_id"),
     ).select(
         F.lit("stage_posts").alias("model"),

@@ -18,6 +18,7 @@ from mention_signals.operators.posts import daily_ticker_mentions, stage_posts_f
 from mention_signals.operators.prices import close_to_close_returns as c2c
 from mention_signals.plans.core import (
     anomaly_days,
+    authored_posts,
     daily_mentions,
     lag_days,
     scorecard_by_ticker,
@@ -89,7 +90,7 @@ def ticker_comentions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ticker_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
     """First mention of each ticker."""
-    return activity.ticker_first_seen(staged_posts(spark, base_dir))
+    return activity.ticker_first_seen(authored_posts(spark, base_dir))
 
 
 def mention_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,7 +120,7 @@ def repeated_titles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def author_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posting volume, focus and reach per author."""
-    return activity.author_activity(staged_posts(spark, base_dir))
+    return activity.author_activity(authored_posts(spark, base_dir))
 
 
 def hourly_mention_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -194,7 +195,7 @@ def dynamic_threshold_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_distinct_authors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct authors per ticker."""
-    return stats.approx_distinct_authors(staged_posts(spark, base_dir))
+    return stats.approx_distinct_authors(authored_posts(spark, base_dir))
 
 
 def approx_heavy_hitter_tickers(spark: SparkSession, base_dir: str) -> DataFrame:

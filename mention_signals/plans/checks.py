@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mention_signals.operators import quality
-from mention_signals.plans.core import daily_mentions, staged_posts, staged_prices
+from mention_signals.operators.posts import daily_ticker_mentions, stage_posts_for_mentions
+from mention_signals.plans.core import authored_posts, staged_prices
 from mention_signals.sources import read_table
 
 
 def not_null_failures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staged rows breaking a not-null test, one row per row and column."""
-    return quality.null_rows(staged_posts(spark, base_dir), staged_prices(spark, base_dir))
+    return quality.null_rows(authored_posts(spark, base_dir), staged_prices(spark, base_dir))
 
 
 def repeated_post_ids(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -22,7 +23,7 @@ def repeated_post_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unaccepted_communities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staged posts from a community outside the accepted list."""
-    return quality.unaccepted_communities(staged_posts(spark, base_dir))
+    return quality.unaccepted_communities(authored_posts(spark, base_dir))
 
 
 def repeated_price_bars(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -56,8 +57,9 @@ def load_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("posts_loaded"),
         F.count_if(F.col("post_id").isNotNull() & F.col("title").isNotNull()).alias("_valid"),
     )
-    staged = staged_posts(spark, base_dir).agg(F.count(F.lit(1)).alias("posts_staged"))
-    mentions = daily_mentions(spark, base_dir).agg(
+    latest = stage_posts_for_mentions(raw_posts)
+    staged = latest.agg(F.count(F.lit(1)).alias("posts_staged"))
+    mentions = daily_ticker_mentions(latest).agg(
         F.coalesce(F.sum("mention_count"), F.lit(0)).cast("long").alias("mention_events"),
         F.count_distinct("ticker").alias("tickers_mentioned"),
     )

@@ -18,6 +18,11 @@ def staged_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return posts.stage_posts(read_table(spark, base_dir, "raw_posts"))
 
 
+def authored_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged posts with their author and community, without title and body."""
+    return posts.stage_posts_for_authors(read_table(spark, base_dir, "raw_posts"))
+
+
 def staged_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw bars with a usable close, with daily change, return, range and calendar."""
     return prices.stage_prices(read_table(spark, base_dir, "raw_prices"))

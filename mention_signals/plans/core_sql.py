@@ -15,8 +15,8 @@ ranked_posts AS (
                PARTITION BY post_id
                ORDER BY ingested_at DESC NULLS FIRST, score DESC NULLS LAST,
                         num_comments DESC NULLS LAST, tickers_mentioned DESC NULLS LAST,
-                        created_utc DESC NULLS LAST, title DESC NULLS LAST,
-                        author DESC NULLS LAST, community DESC NULLS LAST,
+                        created_utc DESC NULLS LAST, author DESC NULLS LAST,
+                        community DESC NULLS LAST, title DESC NULLS LAST,
                         body DESC NULLS LAST) AS version_rank
     FROM raw_posts
     WHERE post_id IS NOT NULL AND title IS NOT NULL

@@ -73,6 +73,11 @@ def load_landed_bars(spark: SparkSession, landed_path: str, watchlist: DataFrame
     unreadable = spark.read.parquet(found)
     report = load_price_feed(read_sound_bars(spark, landed_path, unreadable), watchlist,
                              raw_prices_path, load_time, quarantine_path)
+    return with_unreadable_files(report, unreadable)
+
+
+def with_unreadable_files(report: DataFrame, unreadable: DataFrame) -> DataFrame:
+    """The per-ticker load report with each ticker's number of files that could not be read."""
     return report.join(
         unreadable.groupBy("ticker").agg(F.count(F.lit(1)).alias("unreadable_files")), "ticker", "full"
     ).na.fill(0, ["unreadable_files", "rows_read", "rows_loaded", "rows_failed"])

@@ -45,6 +45,17 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def replace_load(df: DataFrame, path: str, load_time: str) -> DataFrame:
+    """Write the rows of one load to their own folder of the table at `path`, and read them back.
+
+    Other loads stay as they are. A rerun with the same load time replaces its rows, so a load
+    that stopped half-way leaves nothing behind once it is repeated.
+    """
+    folder = f"{path.rstrip('/')}/load={load_time.replace(':', '-').replace(' ', 'T')}"
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def _filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

@@ -6,10 +6,11 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from mention_signals.operators import ingest
-from mention_signals.plans import core, loading, pipeline
+from mention_signals.plans import analytics, checks, core, loading, pipeline
 from mention_signals.schemas import RAW_POSTS
 from mention_signals.sources import read_table
 from tests.compare import assert_same_rows, spark_rows
@@ -85,6 +86,15 @@ def test_core_plans_stay_on_the_jvm_and_prune_columns(spark, sf_mid):
     assert "raw_json" not in mentions.split("ReadSchema")[1].split("\n")[0]
 
 
+@pytest.mark.parametrize("job", [
+    checks.not_null_failures, checks.unaccepted_communities, checks.load_metrics, analytics.author_activity,
+    analytics.ticker_first_seen, analytics.approx_distinct_authors])
+def test_long_texts_stay_out_of_jobs_that_do_not_use_them(spark, sf_small, job):
+    plan = _plan(job(spark, sf_small))
+    assert "body" not in plan
+    assert not any("title" in line for line in plan.split("\n") if "Exchange" in line or "Sort [" in line or "Window" in line)
+
+
 def test_filters_reach_the_scan(spark, sf_mid):
     plan = _plan(core.staged_prices(spark, sf_mid))
     assert "PushedFilters: [IsNotNull(ticker), IsNotNull(price_date), IsNotNull(close)" in plan
