@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mention_signals.operators import history, hype
-from mention_signals.operators.prices import latest_bar_per_day
-from mention_signals.plans.core import daily_mentions, staged_prices
+from mention_signals.operators import authors, forecasts, history, hype, stats
+from mention_signals.operators.market import weekend_mentions_next_session
+from mention_signals.operators.prices import close_to_close_returns, latest_bar_per_day
+from mention_signals.plans.core import anomaly_days, authored_posts, daily_mentions, staged_prices
 from mention_signals.sources import read_table
 
 
@@ -37,3 +38,25 @@ def weekly_hype_portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly returns of the tickers with the sharpest rise in mentions."""
     return hype.weekly_hype_portfolio(
         latest_bar_per_day(staged_prices(spark, base_dir)), daily_mentions(spark, base_dir))
+
+
+def coordinated_author_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of authors who named the same ticker within ten minutes on three days or more."""
+    return authors.coordinated_author_pairs(authored_posts(spark, base_dir))
+
+
+def walk_forward_move_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each quarter's forecasts by the move model refitted on earlier days."""
+    return forecasts.walk_forward_move_model(stats.move_features(anomaly_days(spark, base_dir)))
+
+
+def spike_accuracy_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spike accuracy with a 95% range, per anomaly level and for all spikes."""
+    return forecasts.spike_accuracy_range(anomaly_days(spark, base_dir))
+
+
+def mention_forecast_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per ticker, how much past mentions add to a forecast of returns."""
+    bars = staged_prices(spark, base_dir)
+    return forecasts.mention_forecast_test(
+        close_to_close_returns(bars), weekend_mentions_next_session(daily_mentions(spark, base_dir), bars))
