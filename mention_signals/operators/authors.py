@@ -1,8 +1,9 @@
-"""Who posts with whom: authors who push the same ticker at the same time."""
+"""Who posts with whom: coordinated authors, influence, and tickers held together."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mention_signals.operators.posts import mention_events
@@ -76,3 +77,98 @@ def coordinated_author_pairs(staged: DataFrame, within_seconds: int = 600, min_m
     return pairs.join(shared, ["author_a", "author_b"]).select(
         "author_a", "author_b", "meetings", "tickers", "first_date", "last_date",
         (F.col("meetings") / (F.col("days_a") + F.col("days_b") - F.col("both"))).alias("overlap"))
+
+
+def following_posts(staged: DataFrame, within_seconds: int = 86_400) -> DataFrame:
+    """`follower`, `followed` and `times`: how often an author's post comes right after another's.
+
+    Posts are ordered per ticker. A busy ticker is ordered hour by hour, and each hour starts with
+    the last post of the ticker's hour before it.
+    """
+    posts = authored_mentions(staged).select(
+        "ticker", F.struct("created_utc", "post_id", "author").alias("post")).distinct().withColumn(
+        "hour", F.date_trunc("hour", "post.created_utc"))
+    earlier = Window.partitionBy("ticker").orderBy("hour")
+    carried = posts.groupBy("ticker", "hour").agg(F.max("post").alias("last")).select(
+        "ticker", F.lag("last").over(earlier).alias("post"), "hour").where(F.col("post").isNotNull())
+    in_order = Window.partitionBy("ticker", "hour").orderBy("post")
+    pairs = posts.withColumn("own", F.lit(True)).unionByName(carried.withColumn("own", F.lit(False))).withColumn(
+        "before", F.lag("post").over(in_order))
+    gap = F.unix_micros("post.created_utc") - F.unix_micros("before.created_utc")
+    return pairs.where(F.col("own") & (gap <= within_seconds * 1_000_000)).select(
+        F.col("post.author").alias("follower"), F.col("before.author").alias("followed")).where(
+        "follower != followed").groupBy("follower", "followed").agg(F.count(F.lit(1)).alias("times"))
+
+
+def author_influence(staged: DataFrame, passed_on: float = 0.85, tolerance: float = 1e-10,
+                     most_rounds: int = 200) -> DataFrame:
+    """Authors ranked by whom others follow, influential followers counting for more.
+
+    Each author passes `passed_on` of their influence to the authors they follow, in proportion to
+    how often; the rest, and that of authors who follow nobody, is shared by all. Rounds go on until
+    the total change is below `tolerance`; each round's table is written, so a lost executor costs
+    one round at most.
+    """
+    work_dir(staged.sparkSession)
+    links = following_posts(staged).checkpoint()
+    given = links.groupBy(F.col("follower").alias("author")).agg(F.sum("times").alias("given"))
+    authors = authored_mentions(staged).select("author").distinct().join(given, "author", "left").checkpoint()
+    n = authors.count()
+    shares = links.join(given.withColumnRenamed("author", "follower"), "follower").select(
+        F.col("follower").alias("author"), "followed", (F.col("times") / F.col("given")).alias("share")).checkpoint()
+    ranks = authors.withColumn("influence", F.lit(1.0 / max(n, 1)))
+    for _ in range(most_rounds if n else 0):
+        kept = ranks.where("given is null").agg(F.sum("influence")).first()[0] or 0.0
+        received = shares.join(ranks.select("author", "influence"), "author").groupBy(
+            F.col("followed").alias("author")).agg(F.sum(F.col("influence") * F.col("share")).alias("received"))
+        moved = authors.join(received, "author", "left").join(
+            ranks.select("author", F.col("influence").alias("old")), "author").select(
+            "author", "given", "old", ((1 - passed_on + passed_on * kept) / n + passed_on * F.coalesce(
+                "received", F.lit(0.0))).alias("influence")).checkpoint()
+        change = moved.agg(F.sum(F.abs(F.col("influence") - F.col("old")))).first()[0]
+        ranks = moved.drop("old")
+        if change < tolerance:
+            break
+    else:
+        if n:
+            raise RuntimeError(f"influence did not settle within {most_rounds} rounds")
+    followers = links.groupBy(F.col("followed").alias("author")).agg(
+        F.sum("times").alias("times_followed"), F.count(F.lit(1)).alias("followers"))
+    return ranks.join(followers, "author", "left").select(
+        "author", "influence", F.coalesce("times_followed", F.lit(0)).cast("long").alias("times_followed"),
+        F.coalesce("followers", F.lit(0)).cast("long").alias("followers"))
+
+
+def ticker_baskets(staged: DataFrame, min_pct: int = 2) -> DataFrame:
+    """Sets of three or more tickers that authors name together within a week.
+
+    A basket holds the tickers of one author and week, Monday to Sunday. Sets found in at least
+    `min_pct` percent of all baskets are kept. `lift` tells how much more often a set occurs than if
+    its tickers were named independently.
+    """
+    spark = staged.sparkSession
+    work_dir(spark)
+    named = authored_mentions(staged).select("author", F.trunc("post_date", "week").alias("week"), "ticker").distinct().checkpoint()
+    n = named.select("author", "week").distinct().count()
+    alone = named.groupBy("ticker").agg(F.count(F.lit(1)).alias("held")).where(F.col("held") * 100 >= min_pct * n)
+    # There are at most 100 / min_pct times as many common tickers as a basket holds on average.
+    baskets = named.join(alone.select("ticker"), "ticker", "left_semi").groupBy("author", "week").agg(
+        F.collect_list("ticker").alias("items")).where(F.size("items") >= 3).checkpoint()
+    left = baskets.count()
+    schema = "tickers array<string>, size long, baskets long, authors long, lift double"
+    if not left:
+        return spark.createDataFrame([], schema)
+    found = FPGrowth(itemsCol="items", minSupport=min(1.0, min_pct / 100 * n / left) * (1 - 1e-9)).fit(baskets).freqItemsets
+    sets = found.where((F.size("items") >= 3) & (F.col("freq") * 100 >= min_pct * n)).select(
+        F.array_sort("items").alias("tickers"), F.col("freq").alias("baskets")).checkpoint()
+    parts = sets.select("tickers", F.explode("tickers").alias("ticker")).join(alone, "ticker").groupBy("tickers").agg(
+        F.min(F.struct("held", "ticker")).getField("ticker").alias("ticker"),
+        F.sum(F.log(F.col("held") / n)).alias("chance"))
+    # A set's baskets are looked up under its rarest ticker; equal baskets of an author count once.
+    held = baskets.select("author", F.array_sort("items").alias("items")).distinct()
+    authors = held.withColumn("ticker", F.explode("items")).join(parts, "ticker").where(
+        F.size(F.array_except("tickers", "items")) == 0).select("tickers", "author").distinct().groupBy("tickers").agg(
+        F.count(F.lit(1)).alias("authors"))
+    return sets.join(authors, "tickers").join(parts, "tickers").select(
+        "tickers", F.size("tickers").cast("long").alias("size"), "baskets", "authors",
+        (F.col("baskets") / n / F.exp("chance")).alias("lift"))

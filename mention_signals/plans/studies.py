@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mention_signals.operators import authors, forecasts, history, hype, stats
+from mention_signals.operators import authors, forecasts, history, hype, levels, stats
 from mention_signals.operators.market import weekend_mentions_next_session
 from mention_signals.operators.prices import close_to_close_returns, latest_bar_per_day
 from mention_signals.plans.core import anomaly_days, authored_posts, daily_mentions, staged_prices
@@ -60,3 +60,18 @@ def mention_forecast_test(spark: SparkSession, base_dir: str) -> DataFrame:
     bars = staged_prices(spark, base_dir)
     return forecasts.mention_forecast_test(
         close_to_close_returns(bars), weekend_mentions_next_session(daily_mentions(spark, base_dir), bars))
+
+
+def mention_level_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stretches of days with a steady level of mentions, per ticker."""
+    return levels.mention_level_shifts(daily_mentions(spark, base_dir))
+
+
+def author_influence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Authors ranked by who takes up their ticker posts within a day."""
+    return authors.author_influence(authored_posts(spark, base_dir))
+
+
+def ticker_baskets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sets of three or more tickers that authors keep naming together within a week."""
+    return authors.ticker_baskets(authored_posts(spark, base_dir))

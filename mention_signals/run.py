@@ -17,7 +17,7 @@ import sys
 
 from mention_signals.plans import analytics, checks, core, loading, merging, reporting, studies
 
-JOB_MODULES = (core, loading, checks, merging, reporting, analytics, studies)
+JOB_MODULES = (core, loading, checks, merging, regular, reporting, analytics, studies)
 
 
 def available_jobs() -> dict:

@@ -1,12 +1,15 @@
-"""Author pairs against comparing every pair of posts."""
+"""Author pairs, influence and baskets against plain solutions over all posts."""
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import math
 import random
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from mention_signals.operators import authors, posts
@@ -58,3 +61,55 @@ def test_pairs_equal_comparing_all_posts(spark, block_rows):
 
 def test_no_posts_give_no_pairs(spark):
     assert authors.coordinated_author_pairs(staged(spark, [])).collect() == []
+
+
+def test_influence_solves_its_equation(spark):
+    choose = random.Random(9)
+    # Gaps of exactly a day and a second more, ties in time, and an author who only follows themselves.
+    at, rows = START, []
+    for _ in range(300):
+        at += dt.timedelta(seconds=choose.choice([0, 1, 1800, 3600, 40_000, 86_400, 86_401]))
+        rows.append((choose.choice(["a", "A", "b", "c", "d", None, "[deleted]"]), at, choose.choice(['["A"]', '["A","B","A"]', '["B"]'])))
+    rows.append(("alone", START, '["C"]'))
+    order = [(author, at, f"p{i}", tickers) for i, (author, at, tickers) in enumerate(rows) if author not in (None, "[deleted]")]
+    names = sorted({author for author, *_ in order})
+    w = np.zeros((len(names), len(names)))
+    for ticker in "ABC":
+        own = sorted((at, pid, author) for author, at, pid, tickers in order if f'"{ticker}"' in tickers)
+        for (t0, _, a), (t1, _, b) in zip(own, own[1:]):
+            if a != b and (t1 - t0).total_seconds() <= 86_400:
+                w[names.index(b), names.index(a)] += 1
+    given = w.sum(1, keepdims=True)
+    passed = np.where(given > 0, w / np.maximum(given, 1), 1 / len(names))
+    want = np.linalg.solve(np.eye(len(names)) - 0.85 * passed.T, np.full(len(names), 0.15 / len(names)))
+    got = {r.author: r for r in authors.author_influence(staged(spark, rows)).collect()}
+    assert sorted(got) == names
+    for i, name in enumerate(names):
+        assert got[name].influence == pytest.approx(want[i], abs=1e-9)
+        assert (got[name].times_followed, got[name].followers) == (w[:, i].sum(), (w[:, i] > 0).sum())
+    assert authors.author_influence(staged(spark, [])).collect() == []
+
+
+def test_baskets_equal_counting_every_set(spark):
+    choose = random.Random(10)
+    rows = []
+    for _ in range(260):
+        tickers = choose.choice([["A", "B", "C", "D"], ["A", "B", "C"], ["A", "E"], ["B", "C", "E", "F"], [choose.choice("GHIJK")]])
+        rows.append((choose.choice(["a", "b", "c", "d", "e", None]), START + dt.timedelta(days=choose.randrange(200)), json.dumps([*tickers, None])))
+    baskets = defaultdict(set)
+    for author, at, tickers in rows:
+        if author:
+            baskets[author, at.date() - dt.timedelta(at.weekday())] |= set(json.loads(tickers)) - {None}
+    want, n = {}, len(baskets)
+    names = sorted(set().union(*baskets.values()))
+    share = {t: sum(t in b for b in baskets.values()) / n for t in names}
+    for size in range(3, len(names) + 1):
+        for group in combinations(names, size):
+            held = [author for (author, _), b in baskets.items() if set(group) <= b]
+            if held and 50 * len(held) >= n:
+                want[group] = (size, len(held), len(set(held)), len(held) / n / math.prod(share[t] for t in group))
+    got = {tuple(r.tickers): tuple(r)[1:] for r in authors.ticker_baskets(staged(spark, rows)).collect()}
+    assert got.keys() == want.keys() and len(want) > 10
+    for group, values in want.items():
+        assert got[group] == pytest.approx(values)
+    assert authors.ticker_baskets(staged(spark, [])).collect() == []
