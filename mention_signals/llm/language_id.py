@@ -20,7 +20,8 @@ UNKNOWN = "und"
 FEATURES = 1 << 17
 #: Words in one chain. Longer texts are labelled in chains of this length.
 CHAIN = 128
-WORDS = regex.compile(r"[\p{L}\p{M}]+").findall
+#: Letters with their marks. A mark alone, as many emoji carry one, is no word.
+WORDS = regex.compile(r"\p{M}*\p{L}[\p{L}\p{M}]*").findall
 
 
 def word_features(word: str, lexicon: dict[str, int]) -> list[int]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -100,13 +101,22 @@ class PieceEncoder:
 
     def merge(self, text: str) -> list[str]:
         """Merge the best-scored adjacent pair, leftmost first, until no pair is a piece."""
-        parts = list(text)
-        while True:
-            best = max(((self.scores[a + b], -i) for i, (a, b) in enumerate(zip(parts, parts[1:]))
-                        if a + b in self.scores), default=None)
-            if best is None:
-                return parts
-            parts[-best[1]:2 - best[1]] = ["".join(parts[-best[1]:2 - best[1]])]
+        parts: list[str | None] = list(text)
+        end = len(parts)
+        left, right = list(range(-1, end - 1)), list(range(1, end + 1))
+        waiting = [(-self.scores[a + b], i, a + b) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
+        heapify(waiting)
+        while waiting:
+            _, i, joined = heappop(waiting)
+            if parts[i] is None or (j := right[i]) == end or parts[i] + parts[j] != joined:
+                continue  # one of the two has been merged since
+            parts[i], parts[j], right[i] = joined, None, right[j]
+            if right[j] < end:
+                left[right[j]] = i
+            for a in (left[i], i):
+                if a >= 0 and right[a] < end and (pair := parts[a] + parts[right[a]]) in self.scores:
+                    heappush(waiting, (-self.scores[pair], a, pair))
+        return [part for part in parts if part is not None]
 
     def _stay_apart(self, a: str, b: str) -> bool:
         if (known := self.apart.get((a, b))) is None:

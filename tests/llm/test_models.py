@@ -96,10 +96,11 @@ def test_texts_without_letters_and_mixed_texts(spark):
     english, french = "the cat and the dog were here with them", "le chat et le chien sont avec nous ici"
     rows = [(i, (english, french)[i % 2], ("en", "fr")[i % 2]) for i in range(40)]
     field = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
-    asked = [(1, None), (2, ""), (3, "12 ²³ !!"), (4, english), (5, f"{english} {french}"), (6, french * 2000)]
+    asked = [(1, None), (2, ""), (3, "12 ²³ !!"), (4, english), (5, f"{english} {french}"), (6, french * 2000),
+             (7, "❤️ 10/10"), (8, "\u0301")]
     got = {r.doc_id: r for r in language_id.identify_language(
         spark.createDataFrame(asked, "doc_id long, text string"), field).collect()}
-    assert [got[i].lang_pred for i in (1, 2, 3, 4, 6)] == ["und", "und", "und", "en", "fr"]
+    assert [got[i].lang_pred for i in (1, 2, 3, 4, 6, 7, 8)] == ["und", "und", "und", "en", "fr", "und", "und"]
     assert got[1].score == 0
     assert min(got[5].lang_shares.values()) > 0.3
     unlabelled = language_id.train(spark.createDataFrame([(1, "x", None)], "doc_id long, text string, lang string"))

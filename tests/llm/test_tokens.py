@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 import zlib
 from collections import defaultdict
 from itertools import product
@@ -135,3 +136,14 @@ def test_empty_tables(spark, word_bpe_path):
     assert token_counts.count_tokens(none, word_bpe_path).count() == 0
     assert packing.pack_documents(none, word_bpe_path).count() == 0
     assert piece_encoding.encode_pieces(none, tokenizer_file(PIECES)).count() == 0
+
+
+def test_long_runs_of_spaces_merge_as_in_the_library():
+    path = tokenizer_file(PIECES)
+    encoder, library = piece_encoding.PieceEncoder(path), sentencepiece.SentencePieceProcessor(model_file=path)
+    for n in (3, 17, 100, 4001):
+        text = "a" + " " * n + "b"
+        assert encoder.merge("\u2581" + text.replace(" ", "\u2581")) == library.encode(text, out_type=str)
+    start = time.process_time()
+    encoder.merge("\u2581" * 1_000_000)
+    assert time.process_time() - start < 60
