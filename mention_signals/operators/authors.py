@@ -100,42 +100,43 @@ def following_posts(staged: DataFrame, within_seconds: int = 86_400) -> DataFram
         "follower != followed").groupBy("follower", "followed").agg(F.count(F.lit(1)).alias("times"))
 
 
-def author_influence(staged: DataFrame, passed_on: float = 0.85, tolerance: float = 1e-10,
-                     most_rounds: int = 200) -> DataFrame:
+def author_influence(staged: DataFrame, passed_on: float = 0.85, tolerance: float = 1e-9,
+                     rounds_at_once: int = 10, most_rounds: int = 300) -> DataFrame:
     """Authors ranked by whom others follow, influential followers counting for more.
 
     Each author passes `passed_on` of their influence to the authors they follow, in proportion to
-    how often; the rest, and that of authors who follow nobody, is shared by all. Rounds go on until
-    the total change is below `tolerance`; each round's table is written, so a lost executor costs
-    one round at most.
+    how often; the rest, and that of authors who follow nobody, is shared by all.
+
+    What is shared by all only scales the result. So every author starts with 1, adds what followers
+    pass on until that hardly changes any more, and the sum is scaled to 1 at the end. The table is
+    written every few rounds, so a lost executor costs no more than those.
     """
     work_dir(staged.sparkSession)
     links = following_posts(staged).checkpoint()
-    given = links.groupBy(F.col("follower").alias("author")).agg(F.sum("times").alias("given"))
-    authors = authored_mentions(staged).select("author").distinct().join(given, "author", "left").checkpoint()
-    n = authors.count()
-    shares = links.join(given.withColumnRenamed("author", "follower"), "follower").select(
-        F.col("follower").alias("author"), "followed", (F.col("times") / F.col("given")).alias("share")).checkpoint()
-    ranks = authors.withColumn("influence", F.lit(1.0 / max(n, 1)))
-    for _ in range(most_rounds if n else 0):
-        kept = ranks.where("given is null").agg(F.sum("influence")).first()[0] or 0.0
-        received = shares.join(ranks.select("author", "influence"), "author").groupBy(
-            F.col("followed").alias("author")).agg(F.sum(F.col("influence") * F.col("share")).alias("received"))
-        moved = authors.join(received, "author", "left").join(
-            ranks.select("author", F.col("influence").alias("old")), "author").select(
-            "author", "given", "old", ((1 - passed_on + passed_on * kept) / n + passed_on * F.coalesce(
-                "received", F.lit(0.0))).alias("influence")).checkpoint()
-        change = moved.agg(F.sum(F.abs(F.col("influence") - F.col("old")))).first()[0]
-        ranks = moved.drop("old")
+    given = links.groupBy("follower").agg(F.sum("times").alias("given"))
+    shares = links.join(given, "follower").select(
+        F.col("follower").alias("author"), "followed", (passed_on * F.col("times") / F.col("given")).alias("share")).checkpoint()
+    own = authored_mentions(staged).select("author").distinct().withColumn("influence", F.lit(1.0)).checkpoint()
+    ranks = own
+    for _ in range(0, most_rounds, rounds_at_once):
+        before = ranks
+        for _ in range(rounds_at_once):
+            passed = shares.join(ranks, "author").select(
+                F.col("followed").alias("author"), (F.col("share") * F.col("influence")).alias("influence"))
+            ranks = own.unionByName(passed).groupBy("author").agg(F.sum("influence").alias("influence"))
+        ranks = ranks.checkpoint()
+        change = ranks.join(before.toDF("author", "old"), "author").agg(F.try_divide(
+            F.sum(F.abs(F.col("influence") - F.col("old"))), F.sum("influence"))).first()[0] or 0.0
         if change < tolerance:
             break
     else:
-        if n:
-            raise RuntimeError(f"influence did not settle within {most_rounds} rounds")
+        raise RuntimeError(f"influence did not settle within {most_rounds} rounds")
+    total = ranks.agg(F.sum("influence")).first()[0]
     followers = links.groupBy(F.col("followed").alias("author")).agg(
         F.sum("times").alias("times_followed"), F.count(F.lit(1)).alias("followers"))
     return ranks.join(followers, "author", "left").select(
-        "author", "influence", F.coalesce("times_followed", F.lit(0)).cast("long").alias("times_followed"),
+        "author", (F.col("influence") / F.lit(total)).alias("influence"),
+        F.coalesce("times_followed", F.lit(0)).cast("long").alias("times_followed"),
         F.coalesce("followers", F.lit(0)).cast("long").alias("followers"))
 
 
