@@ -130,8 +130,15 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          shingle_words: int = 3) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group.
 
-    Rows without an id are kept; of rows that repeat an id, all are kept or none.
+    Of rows that repeat that id, one is kept, chosen by a hash of the row. Rows without an id are kept.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words)
+    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words).checkpoint()
     others = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(others, id_col, "left_anti").select(*docs.columns)
+    first = docs.join(others, id_col, "left_anti").select(*docs.columns)
+    repeated = groups.where(F.col(id_col) == F.col("component_id")).groupBy(id_col).agg(
+        F.count(F.lit(1)).alias("n")).where("n > 1").select(id_col)
+    if repeated.isEmpty():
+        return first
+    one = first.join(repeated, id_col, "left_semi").groupBy(id_col).agg(
+        F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("row")).select("row.*")
+    return first.join(repeated, id_col, "left_anti").select(*docs.columns).unionByName(one)
