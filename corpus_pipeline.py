@@ -1,7 +1,9 @@
 """Preparing a corpus for training: clean it, remove repeats, and pack what remains.
 
 `run` applies the stages in order to the stored documents. Each stage works on everything
-that the one before it kept, written out as Parquet in between.
+that the one before it kept, written out as Parquet in between. Documents without text are in no
+language and go there. Further columns of the documents pass through all stages but the last, and of
+rows that repeat an id, the near-duplicate stage keeps one.
 """
 
 from __future__ import annotations
@@ -19,11 +21,17 @@ from mention_signals.sources.tables import table_path
 MIN_FAMILIAR = 0.5
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """The documents under column names that no result of a stage has."""
+    return docs.toDF(*(f"given_{name}" for name in docs.columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
     labels = spark.read.parquet(table_path(base_dir, "labels")).where(fold("doc_id", 3) != 1)
-    scored = toxicity.score_toxicity(docs, toxicity.train(docs, labels))
-    return scored.where(F.col("predicted") == 0).select(*docs.columns)
+    given = _apart(docs)
+    scored = toxicity.score_toxicity(given, toxicity.train(docs, labels), "given_doc_id", "given_text")
+    return scored.where(F.col("predicted") == 0).select(*given.columns).toDF(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -33,14 +41,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     languages: other languages and gibberish.
     """
     field = language_id.train(docs.where(fold("doc_id", 4) != 2))
-    found = language_id.identify_language(docs, field)
-    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("familiar") >= MIN_FAMILIAR)).select(*docs.columns)
+    given = _apart(docs)
+    found = language_id.identify_language(given, field, "given_text")
+    known = found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("familiar") >= MIN_FAMILIAR))
+    return known.select(*given.columns).toDF(*docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without the lines that an earlier document holds; their length is updated."""
-    kept = line_dedup.drop_shared_lines(docs)
-    return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    given = _apart(docs)
+    kept = line_dedup.drop_shared_lines(given, "given_doc_id", "given_text").select(*given.columns).toDF(*docs.columns)
+    return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
