@@ -15,7 +15,7 @@ import argparse
 import inspect
 import sys
 
-from mention_signals.plans import analytics, checks, core, loading, merging, reporting, studies
+from mention_signals.plans import analytics, checks, core, loading, merging, regular, reporting, studies
 
 JOB_MODULES = (core, loading, checks, merging, regular, reporting, analytics, studies)
 
