@@ -10,9 +10,10 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mention_signals.llm.sampling import first_rows
 from mention_signals.llm.words import REMEMBERED_WORDS, Ragged, WordIndex, sums_by_document
 
 UNKNOWN = "und"
@@ -143,13 +144,11 @@ def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", per_l
     wanted = {lang: max(1, n // (2 * per_language)) for lang, n in sizes.items()}
     share = F.create_map(*[F.lit(x) for pair in wanted.items() for x in pair])
     few = labelled.where(F.pmod(F.xxhash64(text_col), F.get(F.array(F.element_at(share, F.col(lang_col))), 0)) == 0)
-    first = Window.partitionBy("lang").orderBy("order", "words")
-    sample = (
-        few.select(F.col(lang_col).alias("lang"), F.col(text_col)).mapInArrow(runs, "lang string, words array<string>")
-        .where(F.size("words") > 0).withColumn("order", F.xxhash64("words"))
-        .withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= per_language)
-        .orderBy("order", "lang").select("lang", "words").collect()
-    )
+    found = few.select(F.col(lang_col).alias("lang"), F.col(text_col)).mapInArrow(
+        runs, "lang string, words array<string>").where(F.size("words") > 0)
+    order = F.xxhash64("words")
+    sample = first_rows(found, "lang", [order, F.col("words")], per_language).orderBy(order, "lang").select(
+        "lang", "words").collect()
     languages = sorted(sizes)
     number = {lang: i for i, lang in enumerate(languages)}
     counts = Counter((word, row.lang) for row in sample for word in row.words)

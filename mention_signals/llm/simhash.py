@@ -116,7 +116,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     work_dir(docs.sparkSession)
     prints = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
     classes = prints.groupBy("bits").agg(F.min("id").alias("first"))
-    linked = connected_components(close_links(classes.select("bits"), segment_bits), "a", "b")
+    # Fingerprints are small but each makes many grid cells: deal them over as many tasks as texts had.
+    dealt = classes.select("bits").repartition(prints.rdd.getNumPartitions(), "bits")
+    linked = connected_components(close_links(dealt, segment_bits), "a", "b")
     groups = classes.join(linked, F.col("bits") == F.col("node"), "left").select(
         "bits", "first", F.coalesce("label", "bits").alias("label"))
     smallest = groups.groupBy("label").agg(F.min("first").alias("component_id"))

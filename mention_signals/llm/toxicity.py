@@ -15,12 +15,25 @@ from mention_signals.llm.sampling import agreed_labels, smallest_hash_rows
 from mention_signals.llm.words import REMEMBERED_WORDS
 
 SHORTEST, LONGEST = 3, 6
+#: Characters whose n-grams are held at once; only texts without white space have longer words.
+PART = 50_000
 
 
-def grams(word: bytes) -> list[bytes]:
-    """The character n-grams of a word with a space at each end."""
+def word_parts(word: bytes) -> Iterator[str]:
+    """A word with a space at each end, in parts that overlap enough to lose no n-gram."""
     text = f" {word.decode()} "
-    return [text[i:i + n].encode() for n in range(SHORTEST, LONGEST + 1) for i in range(len(text) - n + 1)]
+    for at in range(0, len(text), PART):
+        yield text[at:at + PART + LONGEST - 1]
+
+
+def grams(part: str) -> list[bytes]:
+    """The character n-grams of a part of a word."""
+    return [part[i:i + n].encode() for n in range(SHORTEST, LONGEST + 1) for i in range(len(part) - n + 1)]
+
+
+def known_grams(word: bytes, known: dict[bytes, float]) -> set[bytes]:
+    """The n-grams of a word that `known` holds."""
+    return {g for part in word_parts(word) for g in grams(part) if g in known}
 
 
 def distinct_words(text: bytes | None) -> set[bytes]:
@@ -41,7 +54,7 @@ class Classifier:
             held: set[bytes] = set()
             for word in distinct_words(text):
                 if (own := seen.get(word)) is None:
-                    seen[word] = own = tuple(g for g in grams(word) if g in self.weights)
+                    seen[word] = own = tuple(known_grams(word, self.weights))
                 if own:
                     held.update(own)
             out[i] = self.intercept + sum(map(self.weights.__getitem__, sorted(held)))
@@ -60,7 +73,7 @@ def _gram_counts(labelled: DataFrame) -> DataFrame:
                 held: set[bytes] = set()
                 for word in distinct_words(text.as_py()):
                     if (own := seen.get(word)) is None:
-                        seen[word] = own = grams(word)
+                        seen[word] = own = list({g for part in word_parts(word) for g in grams(part)})
                     held.update(own)
                 counts[label].update(held)
                 if len(seen) > REMEMBERED_WORDS // 8:
@@ -103,7 +116,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features = [sorted({numbers[g] for w in distinct_words(t.as_py()) for g in grams(w) if g in numbers})
+            features = [sorted({numbers[g] for w in distinct_words(t.as_py()) for g in known_grams(w, numbers)})
                         for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(features, pa.list_(pa.int32())), batch.column(1)], ["features", "label"])

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from random import Random
 
 import pytest
 import xxhash
@@ -51,6 +52,27 @@ def test_line_removal_keeps_repeated_rows_and_takes_a_threshold(docs):
     assert strict.agg(F.sum("n_dropped")).first()[0] == 0
 
 
+def test_line_removal_equals_brute_force(spark):
+    random = Random(5)
+    pool = ["a line that many share", "A Line That Many Share  ", "\tanother shared line", "another shared line\r",
+            "short", "", "   ", "ten chars!", "nine char", "ÉCOLE fermée", "école fermée", "\u00a0another shared line"]
+    texts = {i: "\n".join(random.choice([*pool, f"own line of document {i}"]) for _ in range(random.randint(1, 12)))
+             for i in range(60)}
+    fold = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    key = lambda line: line.strip(" \t\n\v\f\r").translate(fold)
+    holders = defaultdict(set)
+    for i, text in texts.items():
+        for line in text.split("\n"):
+            holders[key(line)].add(i)
+    stays = lambda i, line: len(key(line)) < 10 or i == min(holders[key(line)])
+    got = {r.doc_id: r for r in line_dedup.drop_shared_lines(
+        spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(7)).collect()}
+    for i, text in texts.items():
+        lines = text.split("\n")
+        kept = [line for line in lines if stays(i, line)]
+        assert (got[i].n_lines, got[i].n_dropped, got[i].text) == (len(lines), len(lines) - len(kept), "\n".join(kept))
+
+
 def test_operators_take_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert line_dedup.drop_shared_lines(none).count() == 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -32,6 +33,29 @@ def test_nearest_embeddings_find_nine_in_ten(spark, sf_small):
         assert (np.diff(own.score) <= 0).all()
 
 
+@pytest.mark.parametrize("width", [1, 5, 64])
+def test_small_tables_give_every_vector(spark, width):
+    random = np.random.default_rng(width)
+    vectors = {i: random.normal(size=width) for i in range(10)}
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id long, embedding array<double>")
+    rows = nearest.nearest_neighbours(table, table.where("vec_id in (0, 7)"), tables=2, probes=1).orderBy("rank").collect()
+    for query in (0, 7):
+        assert [r.vec_id for r in rows if r.query_id == query] == exact_nearest(vectors, query, 9)
+
+
+def test_operators_take_empty_tables(spark):
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    assert nearest.nearest_neighbours(vectors, vectors).count() == 0
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string")
+    some = spark.createDataFrame([(1, "some words", "en")], docs.schema)
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    for asked, training in ((docs, docs), (docs, some), (some, docs)):
+        n = asked.count()
+        assert language_id.identify_language(asked, language_id.train(training)).count() == n
+        assert hidden_markov.score_documents(asked, training, states=2, known_words=2, own_symbols=1).count() == n
+        assert toxicity.score_toxicity(asked, toxicity.train(training, labels)).count() == n
+
+
 def test_odd_vectors_and_copies(spark):
     nan = float("nan")
     rows = [(0, [1.0, 0.0, 0.0]), (1, [0.0, 0.0, 0.0]), (2, None), (3, [nan, 1.0, 0.0]), (4, [None, 1.0, 0.0]),
@@ -155,3 +179,26 @@ def test_toxicity_labels_of_one_class_and_odd_texts(spark):
     labels = spark.createDataFrame([(1, 0), (2, 0), (3, None), (None, 1)], "doc_id long, toxic int")
     rows = toxicity.score_toxicity(docs, toxicity.train(docs, labels)).collect()
     assert len(rows) == 4 and all(r.predicted == 0 and 0 <= r.score < 0.5 for r in rows)
+
+
+def test_toxicity_scores_equal_adding_every_held_gram(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "PART", 7)
+    texts = ["you awful awful fool", "a kind word", "AWFULLY long" * 9, "", "fool", "ünkïnd fool"]
+    model = toxicity.Classifier({g.encode(): 0.1 * i - 0.3 for i, g in enumerate(
+        [" fool ", "awful", "ful", "kind", " a ", "ünk", "longaw", "ly ", "nga"])}, -0.2)
+    for text, score in zip(texts, model.scores([t.encode() for t in texts], {})):
+        padded = [f" {w} " for w in text.encode().lower().decode().split()]
+        held = [w for g, w in model.weights.items() if any(g.decode() in word for word in padded)]
+        assert score == pytest.approx(1 / (1 + math.exp(0.2 - sum(held))))
+
+
+def test_a_long_text_without_white_space_stays_small_in_memory(monkeypatch):
+    monkeypatch.setattr(toxicity, "PART", 5_000)
+    model = toxicity.Classifier({b"abc": 1.0, b"xyz ": 1.0}, 0.0)
+    text = b"abcdefghij" * 20_000 + b"xyz"
+    tracemalloc.start()
+    (score,) = model.scores([text], {})
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert score == pytest.approx(1 / (1 + math.exp(-2)))
+    assert peak < 20 * len(text)
