@@ -189,6 +189,10 @@ def move_features(anomalies: DataFrame) -> DataFrame:
     )
 
 
+#: Steps after which a fit that still moves counts as failed.
+MAX_STEPS = 500
+
+
 def fit_move_model(spark: SparkSession, features: DataFrame, reg: float = 0.01) -> DataFrame:
     """L2-regularised logistic regression of a 5% three-day move on the features.
 
@@ -213,8 +217,10 @@ def fit_move_model(spark: SparkSession, features: DataFrame, reg: float = 0.01)
     try:
         model = LogisticRegression(
             regParam=reg, elasticNetParam=0.0, standardization=False, fitIntercept=True,
-            maxIter=500, tol=1e-12, family="binomial",
+            maxIter=MAX_STEPS, tol=1e-12, family="binomial",
         ).fit(assembled)
+        if model.hasSummary and model.summary.totalIterations >= MAX_STEPS:
+            raise RuntimeError(f"the move model did not settle within {MAX_STEPS} steps")
         summary = assembled.agg(
             F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1.0).alias("positives")
         ).first()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from mention_signals.operators import ingest
 from mention_signals.operators.prices import RAW_PRICE_COLUMNS
 from mention_signals.schemas import PRICE_FEED, RAW_PRICES
 from mention_signals.streaming.runner import read_landed, run_available
-from mention_signals.streaming.tables import BatchTables
+from mention_signals.streaming.tables import newest, read_batches, write_batch
 
 
 def bar_version_key() -> F.Column:
@@ -36,17 +38,14 @@ class PriceBarUpsertStream:
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, watchlist: DataFrame,
-                 load_time: str, compact_every: int = 10):
+                 load_time: str):
         self.spark = spark
-        self.tables = BatchTables(spark, state_dir)
+        self.path = os.path.join(state_dir, "bars")
         self.watchlist = watchlist
         self.load_time = load_time
-        self.compact_every = compact_every
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.tables.write("bars", batch.select("b.*").select(*RAW_PRICE_COLUMNS), batch_id)
-        if not (batch_id + 1) % self.compact_every:
-            self.tables.compact("bars", RAW_PRICES, batch_id, "latest", ["ticker", "price_date"])
+        write_batch(batch.select("b.*").select(*RAW_PRICE_COLUMNS), self.path, batch_id)
 
     def run(self, history_dir: str, landing_dir: str, checkpoint_dir: str) -> None:
         """Merge what has landed in both folders; call again after new files land."""
@@ -64,4 +63,4 @@ class PriceBarUpsertStream:
         run_available(best, self.handle, checkpoint_dir, output_mode="update")
 
     def result(self) -> DataFrame:
-        return self.tables.latest("bars", RAW_PRICES, ["ticker", "price_date"])
+        return newest(read_batches(self.spark, self.path, RAW_PRICES), ["ticker", "price_date"])

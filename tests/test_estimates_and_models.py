@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 import pytest
 
+from mention_signals.operators import stats
 from mention_signals.plans import analytics, analytics_sql, core_sql
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
@@ -150,6 +151,14 @@ def test_logit_weights_solve_the_objective(spark, sf_mid, duck_mid):
         assert weight == pytest.approx(expected[i], rel=1e-4, abs=1e-4)
 
 
+def test_a_fit_that_does_not_settle_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(stats, "MAX_STEPS", 1)
+    rows = [tuple(float((i * k) % 7) for k in (1, 2, 3, 5)[:len(stats.MODEL_TERMS) - 1]) + (i % 2,) for i in range(20)]
+    features = spark.createDataFrame(rows, [*stats.MODEL_TERMS[1:], "outcome"])
+    with pytest.raises(RuntimeError, match="did not settle"):
+        stats.fit_move_model(spark, features)
+
+
 def test_move_scores_use_the_fitted_weights(spark, sf_mid):
     weights = {r[0]: r[1] for r in spark_rows(analytics.move_logit_model(spark, sf_mid))}
     from mention_signals.operators import stats
