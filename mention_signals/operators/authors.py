@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 from mention_signals.operators.posts import mention_events
 from mention_signals.sources.sinks import work_dir
 
+DAY_MICROS = 86_400_000_000
+
 
 def authored_mentions(staged: DataFrame) -> DataFrame:
     """Mentions of a ticker at a known time by a named author."""
@@ -17,66 +21,105 @@ def authored_mentions(staged: DataFrame) -> DataFrame:
     ).withColumnRenamed("clean_author", "author")
 
 
+def _spread(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every place from low[k] up to high[k], with its k."""
+    n = high - low
+    k = np.repeat(np.arange(len(n)), n)
+    return k, np.arange(len(k)) - np.repeat(np.cumsum(n) - n - low, n)
+
+
+def _pairs_that_met(span: int, min_meetings: int, block_rows: int):
+    """A function from the posts of two blocks of authors to the pairs between these blocks."""
+
+    def pairs(blocks: tuple, posts: pd.DataFrame) -> pd.DataFrame:
+        n = posts["first"].map(len)
+        author, names = pd.factorize(posts["author"], sort=True)
+        author, ticker, block = (np.repeat(v, n) for v in (author, pd.factorize(posts["ticker"])[0], posts["block"].to_numpy()))
+        first = np.concatenate(posts["first"].to_list())
+        last = first + np.concatenate(posts["lasted"].to_list())
+        # A day is one of a ticker's days, a slot one of its stretches as long as the allowed distance.
+        date = first // DAY_MICROS
+        start, width = date.min(), date.max() - date.min() + 1
+        days, day = np.unique(ticker * width + date - start, return_inverse=True)
+        slot = first // span
+        slot = day * (slot.max() - slot.min() + 2) + slot - slot.min()
+        order = np.argsort(slot)
+        author, block, first, last, day, slot = (v[order] for v in (author, block, first, last, day, slot))
+
+        left, right = (np.flatnonzero(block == b) for b in blocks)
+        right_slot = slot[right]
+        met = [np.empty(0, "int64")]
+        for at in range(0, len(left), block_rows):
+            some = left[at:at + block_rows]
+            for near in (-1, 0, 1):
+                k, place = _spread(*(np.searchsorted(right_slot, slot[some] + near, side) for side in ("left", "right")))
+                x, y = some[k], right[place]
+                close = (author[x] != author[y]) & (np.maximum(first[x] - last[y], first[y] - last[x]) <= span)
+                x, y = x[close], y[close]
+                pair = np.minimum(author[x], author[y]) * len(names) + np.maximum(author[x], author[y])
+                met.append(np.unique(pair * len(days) + day[x]))
+        pair, on = np.divmod(np.unique(np.concatenate(met)), len(days))
+        _, n = np.unique(pair, return_counts=True)
+        often = np.repeat(n >= min_meetings, n)
+        pair, (ticker, date) = pair[often], np.divmod(days[on[often]], width)
+        pair, begin, n = np.unique(pair, return_index=True, return_counts=True)
+        a, b = np.divmod(pair, len(names))
+        # Meetings are in order of pair, ticker and date.
+        another = np.append(True, ticker[1:] != ticker[:-1])[:len(ticker)]
+        another[begin] = True
+
+        # Days that both were active on are found from the author with fewer of them.
+        active = np.unique(author * len(days) + day)
+        ends = np.searchsorted(active, np.arange(len(names) + 1) * len(days))
+        own = np.diff(ends)
+        fewer, more = np.where(own[a] <= own[b], (a, b), (b, a))
+        both = np.zeros(len(pair), "int64")
+        for at in range(0, len(pair), block_rows):
+            some = slice(at, at + block_rows)
+            k, place = _spread(ends[fewer[some]], ends[fewer[some] + 1])
+            wanted = more[some][k] * len(days) + active[place] % len(days)
+            found = active[np.minimum(np.searchsorted(active, wanted), len(active) - 1)] == wanted
+            both[some] = np.bincount(k[found], minlength=len(both[some]))
+        return pd.DataFrame({
+            "author_a": names[a], "author_b": names[b], "meetings": n,
+            "tickers": np.add.reduceat(another, begin, dtype="int64"),
+            "first_day": np.minimum.reduceat(date, begin) + start, "last_day": np.maximum.reduceat(date, begin) + start,
+            "overlap": n / (own[a] + own[b] - both)})
+
+    return pairs
+
+
 def coordinated_author_pairs(staged: DataFrame, within_seconds: int = 600, min_meetings: int = 3,
-                             block_rows: int = 1000) -> DataFrame:
+                             block_rows: int = 1000, author_blocks: int = 16) -> DataFrame:
     """Pairs of authors who named the same ticker within minutes of each other on several days.
 
     Time is cut into slots as long as the allowed distance. An author's posts on a ticker in one
-    slot become one row with the first and the last time. Authors in one slot have met; authors in
-    neighbouring slots are compared by time. A slot with over `block_rows` authors is split into
-    blocks that are joined as separate keys, so a busy ticker spreads over many tasks.
+    slot become one entry with the first and the last time. Authors in one slot have met; authors in
+    neighbouring slots are compared by time.
 
-    Authors active on fewer ticker-days than `min_meetings` cannot reach it and are left out first.
+    Authors are dealt into `author_blocks` blocks, and every two blocks are compared in one group. So
+    posts are sent once per block, and single meetings, which can be far more than posts, never
+    leave their group. Within it, `block_rows` entries at a time are compared with the others.
     """
-    work_dir(staged.sparkSession)
-    micros = F.unix_micros("created_utc")
     span = within_seconds * 1_000_000
-    active = authored_mentions(staged).withColumn("time", micros).groupBy(
-        "author", "ticker", "post_date", F.floor(F.col("time") / span).alias("slot")).agg(
-        F.min("time").alias("first"), F.max("time").alias("last")).checkpoint()
-    days = active.select("author", "ticker", "post_date").distinct()
-    seen = days.groupBy("author").agg(F.count(F.lit(1)).alias("days")).where(F.col("days") >= min_meetings).checkpoint()
-    active = active.join(seen.select("author"), "author", "left_semi")
-
-    slot = ["ticker", "post_date", "slot"]
-    around = active.withColumn("before", F.lit(False)).unionByName(
-        active.withColumn("slot", F.col("slot") + 1).withColumn("before", F.lit(True)))
-    blocks = lambda n: F.ceil(n / block_rows).cast("int")
-    sizes = around.groupBy(*slot).agg(
-        blocks(F.count_if(~F.col("before"))).alias("own_blocks"), blocks(F.count(F.lit(1))).alias("all_blocks"),
-        F.count(F.lit(1)).alias("rows")).where("own_blocks > 0 and rows > 1").drop("rows")
-    one = lambda n: F.pmod(F.xxhash64("author"), F.col(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    left = active.join(sizes, slot).withColumn("i", one("own_blocks")).withColumn("j", every("all_blocks")).select(
-        *slot, "i", "j", F.col("author").alias("x"), F.col("first").alias("x_first"))
-    right = around.join(sizes, slot).withColumn("j", one("all_blocks")).withColumn("i", every("own_blocks")).select(
-        *slot, "i", "j", F.col("author").alias("y"), F.col("last").alias("y_last"), "before")
-    met = left.join(right, [*slot, "i", "j"]).where(
-        F.when(F.col("before"), (F.col("x") != F.col("y")) & (F.col("x_first") - F.col("y_last") <= span))
-        .otherwise(F.col("x") < F.col("y")))
-    pairs = (
-        met.select(F.least("x", "y").alias("author_a"), F.greatest("x", "y").alias("author_b"), "ticker", "post_date")
-        .distinct().groupBy("author_a", "author_b", "ticker").agg(
-            F.count(F.lit(1)).alias("n"), F.min("post_date").alias("first"), F.max("post_date").alias("last"))
-        .groupBy("author_a", "author_b").agg(
-            F.sum("n").alias("meetings"), F.count(F.lit(1)).alias("tickers"),
-            F.min("first").alias("first_date"), F.max("last").alias("last_date"))
-        .where(F.col("meetings") >= min_meetings)
-        .join(seen.toDF("author_a", "days_a"), "author_a").join(seen.toDF("author_b", "days_b"), "author_b")
-        .checkpoint()
-    )
-    # Days that both were active on are found from the author with fewer of them.
-    fewer = F.col("days_a") <= F.col("days_b")
-    shared = (
-        pairs.select("author_a", "author_b", F.when(fewer, F.col("author_a")).otherwise(F.col("author_b")).alias("author"),
-                     F.when(fewer, F.col("author_b")).otherwise(F.col("author_a")).alias("other"))
-        .join(days, "author").drop("author").withColumnRenamed("other", "author")
-        .join(days, ["author", "ticker", "post_date"], "left_semi")
-        .groupBy("author_a", "author_b").agg(F.count(F.lit(1)).alias("both"))
+    time = F.unix_micros("created_utc")
+    block = F.pmod(F.xxhash64("author"), F.lit(author_blocks)).cast("int")
+    # Names travel as bytes, whose order is the order of the pairs.
+    posts = (
+        authored_mentions(staged).groupBy("author", "ticker", "post_date", F.floor(time / span).alias("slot"))
+        .agg(F.min(time).alias("first"), (F.max(time) - F.min(time)).alias("lasted"))
+        .groupBy("author", "ticker").agg(F.collect_list(F.struct("first", "lasted")).alias("times"))
+        .select(F.col("author").cast("binary"), F.col("ticker").cast("binary"), block.alias("block"),
+                F.col("times.first").alias("first"), F.col("times.lasted").alias("lasted"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(author_blocks - 1))))
     )
-    return pairs.join(shared, ["author_a", "author_b"]).select(
-        "author_a", "author_b", "meetings", "tickers", "first_date", "last_date",
-        (F.col("meetings") / (F.col("days_a") + F.col("days_b") - F.col("both"))).alias("overlap"))
+    return posts.groupBy(F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")).applyInPandas(
+        _pairs_that_met(span, min_meetings, block_rows),
+        "author_a binary, author_b binary, meetings long, tickers long, first_day long, last_day long, overlap double",
+    ).select(
+        F.col("author_a").cast("string"), F.col("author_b").cast("string"), "meetings", "tickers",
+        F.date_from_unix_date(F.col("first_day").cast("int")).alias("first_date"),
+        F.date_from_unix_date(F.col("last_day").cast("int")).alias("last_date"), "overlap")
 
 
 def following_posts(staged: DataFrame, within_seconds: int = 86_400) -> DataFrame:

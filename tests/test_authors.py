@@ -59,6 +59,30 @@ def test_pairs_equal_comparing_all_posts(spark, block_rows):
     assert want and {(*tuple(r)[:6], round(r.overlap, 12)) for r in got} == want and len(got) == len(want)
 
 
+def shuffled_rows(spark, job):
+    """Rows written to shuffles by the last plan of a job, counted by Spark."""
+    job.collect()
+    todo, rows = [job._jdf.queryExecution().executedPlan()], 0
+    while todo:
+        node = todo.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            todo.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            todo.append(node.plan())
+        if node.metrics().contains("shuffleRecordsWritten"):
+            rows += node.metrics().apply("shuffleRecordsWritten").value()
+        todo += [node.children().apply(i) for i in range(node.children().size())]
+    return rows
+
+
+def test_meetings_of_a_crowd_are_not_shuffled_one_by_one(spark):
+    # 60 authors post together on 12 days: 1,770 pairs with 21,240 meetings from 720 posts.
+    rows = [(f"u{i}", START + dt.timedelta(days=day, seconds=i), '["A"]') for day in range(12) for i in range(60)]
+    pairs = authors.coordinated_author_pairs(staged(spark, rows))
+    assert 720 <= shuffled_rows(spark, pairs) < 5_000
+    assert {(r.meetings, r.overlap) for r in pairs.collect()} == {(12, 1.0)} and pairs.count() == 1_770
+
+
 def test_no_posts_give_no_pairs(spark):
     assert authors.coordinated_author_pairs(staged(spark, [])).collect() == []
 
