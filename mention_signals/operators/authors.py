@@ -144,40 +144,49 @@ def following_posts(staged: DataFrame, within_seconds: int = 86_400) -> DataFram
 
 
 def author_influence(staged: DataFrame, passed_on: float = 0.85, tolerance: float = 1e-9,
-                     rounds_at_once: int = 10, most_rounds: int = 300) -> DataFrame:
+                     rounds_at_once: int = 5, most_rounds: int = 300) -> DataFrame:
     """Authors ranked by whom others follow, influential followers counting for more.
 
     Each author passes `passed_on` of their influence to the authors they follow, in proportion to
     how often; the rest, and that of authors who follow nobody, is shared by all.
 
-    What is shared by all only scales the result. So every author starts with 1, adds what followers
-    pass on until that hardly changes any more, and the sum is scaled to 1 at the end. The table is
-    written every few rounds, so a lost executor costs no more than those.
+    What is shared by all only scales the result. So every author starts with 1 and, in each round,
+    gets 1 and what followers pass on, until that hardly changes any more; the sum is scaled to 1 at
+    the end. Every few rounds the table is written, so a lost executor costs no more than those, and
+    scaled so that all authors together gain as much as they pass on or lose. What is left to even
+    out then fades as fast as influence spreads among authors, which takes far fewer rounds.
+
+    Rounds join by sorting: a broadcast would bring all authors to the driver each time.
     """
     work_dir(staged.sparkSession)
     links = following_posts(staged).checkpoint()
     given = links.groupBy("follower").agg(F.sum("times").alias("given"))
-    shares = links.join(given, "follower").select(
+    shares = links.join(given.hint("merge"), "follower").select(
         F.col("follower").alias("author"), "followed", (passed_on * F.col("times") / F.col("given")).alias("share")).checkpoint()
-    own = authored_mentions(staged).select("author").distinct().withColumn("influence", F.lit(1.0)).checkpoint()
+    follows = shares.select("author").distinct().withColumn("passes", F.lit(passed_on))
+    own = authored_mentions(staged).select("author").distinct().join(follows.hint("merge"), "author", "left").select(
+        "author", F.lit(1.0).alias("influence"), F.coalesce("passes", F.lit(0.0)).alias("passes")).checkpoint()
     ranks = own
     for _ in range(0, most_rounds, rounds_at_once):
-        before = ranks
+        before = ranks.select("author", F.col("influence").alias("old"))
         for _ in range(rounds_at_once):
-            passed = shares.join(ranks, "author").select(
-                F.col("followed").alias("author"), (F.col("share") * F.col("influence")).alias("influence"))
-            ranks = own.unionByName(passed).groupBy("author").agg(F.sum("influence").alias("influence"))
+            passed = shares.join(ranks.hint("merge"), "author").select(
+                F.col("followed").alias("author"), (F.col("share") * F.col("influence")).alias("influence"),
+                F.lit(0.0).alias("passes"))
+            ranks = own.unionByName(passed).groupBy("author").agg(
+                F.sum("influence").alias("influence"), F.sum("passes").alias("passes"))
         ranks = ranks.checkpoint()
-        change = ranks.join(before.toDF("author", "old"), "author").agg(F.try_divide(
-            F.sum(F.abs(F.col("influence") - F.col("old"))), F.sum("influence"))).first()[0] or 0.0
-        if change < tolerance:
+        n, total, kept, change = ranks.join(before.hint("merge"), "author").agg(
+            F.count(F.lit(1)), F.sum("influence"), F.sum(F.col("influence") * (1 - F.col("passes"))),
+            F.sum(F.abs(F.col("influence") - F.col("old")))).first()
+        if not n or change < tolerance * total:
             break
+        ranks = ranks.withColumn("influence", F.col("influence") * (n / kept))
     else:
         raise RuntimeError(f"influence did not settle within {most_rounds} rounds")
-    total = ranks.agg(F.sum("influence")).first()[0]
     followers = links.groupBy(F.col("followed").alias("author")).agg(
         F.sum("times").alias("times_followed"), F.count(F.lit(1)).alias("followers"))
-    return ranks.join(followers, "author", "left").select(
+    return ranks.join(followers.hint("merge"), "author", "left").select(
         "author", (F.col("influence") / F.lit(total)).alias("influence"),
         F.coalesce("times_followed", F.lit(0)).cast("long").alias("times_followed"),
         F.coalesce("followers", F.lit(0)).cast("long").alias("followers"))

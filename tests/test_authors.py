@@ -114,6 +114,14 @@ def test_influence_solves_its_equation(spark):
     assert authors.author_influence(staged(spark, [])).collect() == []
 
 
+def test_influence_settles_in_few_rounds_without_broadcasts(spark):
+    choose = random.Random(11)
+    rows = [(f"u{choose.randrange(12)}", START + dt.timedelta(minutes=i), '["A"]') for i in range(400)]
+    ranks = authors.author_influence(staged(spark, rows), most_rounds=60)
+    assert sum(r.influence for r in ranks.collect()) == pytest.approx(1)
+    assert "Broadcast" not in ranks._jdf.queryExecution().executedPlan().toString()
+
+
 def test_baskets_equal_counting_every_set(spark):
     choose = random.Random(10)
     rows = []
